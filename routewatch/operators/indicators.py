@@ -25,7 +25,7 @@ def monthly_sums(master: DataFrame) -> DataFrame:
 
 def monthly_distinct_destinations(master: DataFrame) -> DataFrame:
     """Exact distinct title-cased destinations per month and segment."""
-    per_dest = master.groupBy("date", "segment_label", "destination").agg()
+    per_dest = master.select("date", "segment_label", "destination").distinct()
     return per_dest.groupBy("date", "segment_label").agg(F.count(F.lit(1)).alias("destinations"))
 
 
