@@ -74,7 +74,12 @@ def rolling_mean3(sums: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataF
 
 def destination_monitor(master: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
     """Route-month totals with YoY change, gap to the moving mean, alert level and reason."""
-    lagged = with_route_lags(route_sums(master, cfg), cfg).withColumn("rolling_3m_passengers", rolling_mean(cfg))
+    return score_route_sums(route_sums(master, cfg), cfg)
+
+
+def score_route_sums(sums: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The monitor columns from route-month sums: lags, moving mean, changes, level and reason."""
+    lagged = with_route_lags(sums, cfg).withColumn("rolling_3m_passengers", rolling_mean(cfg))
     scored = lagged.withColumns({
         "passengers_yoy_pct": percent_deviation("passengers", "passengers_last_year"),
         "direct_flights_yoy_pct": percent_deviation("direct_flights", "direct_flights_last_year"),

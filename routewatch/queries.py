@@ -326,5 +326,68 @@ def overview_kpis(spark: SparkSession, d: str) -> DataFrame:
     return reports.overview_kpis(summary.executive_summary(monthly, _release(spark, d)), monthly, alerts)
 
 
+
+# Sources, sinks and jobs ---------------------------------------------------------------------------
+# Jobs that write take their output folder under the session's shared checkpoint folder.
+
+def _releases(spark: SparkSession, d: str) -> DataFrame:
+    return tables.archive_releases(spark, d)
+
+
 def record_quarantine(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.record_quarantine(_raw(spark, d))
+    """Quarantined raw records with their reason, written as a side table and read back."""
+    from routewatch.sources import exports
+    from routewatch.session import job_dir
+    return exports.write_quarantine(spark, cleaning.record_quarantine(_raw(spark, d)), job_dir(spark, "record_quarantine"))
+
+
+def archive_csv_scan(spark: SparkSession, d: str) -> DataFrame:
+    from routewatch.sources import archives
+    return archives.scan_archives(tables.route_archives(spark, d))
+
+
+def archive_header_schema(spark: SparkSession, d: str) -> DataFrame:
+    from routewatch.sources import archives
+    return archives.header_schema(tables.route_archives(spark, d))
+
+
+def archive_full_refresh(spark: SparkSession, d: str) -> DataFrame:
+    from routewatch.plans import refresh
+    from routewatch.session import job_dir
+    return refresh.archive_full_refresh(spark, tables.route_archives(spark, d), _releases(spark, d),
+                                        job_dir(spark, "monitor_tables"))
+
+
+def dashboard_refresh(spark: SparkSession, d: str) -> DataFrame:
+    from routewatch.plans import dashboard
+    from routewatch.session import job_dir
+    return dashboard.dashboard_refresh(spark, job_dir(spark, "monitor_tables"),
+                                       tables.route_archives(spark, d), _releases(spark, d))
+
+
+def static_report(spark: SparkSession, d: str) -> DataFrame:
+    from routewatch.plans import static_report as report
+    from routewatch.session import job_dir
+    master = _master(spark, d)
+    monthly = indicators.monthly_indicators(master)
+    alerts = mon.latest_alerts(mon.destination_monitor(master))
+    summ = summary.executive_summary(monthly, _release(spark, d))
+    return report.write_static_report(spark, summ, monthly, alerts, job_dir(spark, "static_report"))
+
+
+def csv_export(spark: SparkSession, d: str) -> DataFrame:
+    from routewatch.sources import exports
+    from routewatch.session import job_dir
+    return exports.csv_export(spark, _raw(spark, d), _release(spark, d), job_dir(spark, "csv_export"))
+
+
+def published_table_scan(spark: SparkSession, d: str) -> DataFrame:
+    from routewatch.sources import exports
+    from routewatch.session import job_dir
+    return exports.monitor_round_trip(spark, _monitor(spark, d), job_dir(spark, "published_monitor"))
+
+
+def master_by_year(spark: SparkSession, d: str) -> DataFrame:
+    from routewatch.sources import exports
+    from routewatch.session import job_dir
+    return exports.master_by_year(spark, _master(spark, d), job_dir(spark, "master_by_year"))

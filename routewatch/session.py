@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,9 +14,12 @@ def shared_dir(spark: SparkSession) -> str:
     Job outputs and lineage cuts go there, never to a machine-local
     temporary folder.  Raises when the session names no such folder.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="routewatch-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return found.rstrip("/")

@@ -123,7 +123,9 @@ def _parse_archives(columns: Sequence[str]):
 def _spread(archives: DataFrame) -> DataFrame:
     """Archives as (archive_path, content), spread over tasks by compressed size."""
     spark = archives.sparkSession
-    if "length" in archives.columns:
+    if archives.isStreaming:
+        total = 0
+    elif "length" in archives.columns:
         total = archives.agg(F.sum("length")).first()[0] or 0
     else:
         total = 0
