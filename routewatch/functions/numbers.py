@@ -7,7 +7,7 @@ from pyspark.sql import Column, functions as F
 from routewatch.functions._col import as_col
 
 # Narrow no-break space (U+202F) and ASCII space, the only separators removed.
-_THOUSANDS_SEPARATORS = "  "
+_THOUSANDS_SEPARATORS = "\u202f "
 # Plain decimal syntax after cleaning: sign, digits with at most one point, exponent.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

@@ -29,7 +29,7 @@ from routewatch.functions import null_if_missing
 DATA_SUFFIX = ".csv"
 TARGET_PARTITION_BYTES = 64 << 20
 CSV_BLOCK_BYTES = 4 << 20
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def is_data_member(name: str) -> bool:
