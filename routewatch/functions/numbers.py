@@ -6,8 +6,10 @@ from pyspark.sql import Column, functions as F
 
 from routewatch.functions._col import as_col
 
-# Narrow no-break space (U+202F) and ASCII space, the only separators removed.
-_THOUSANDS_SEPARATORS = "\u202f "
+# One pass of translate: the decimal comma becomes a point, and the narrow
+# no-break space (U+202F) and the ASCII space (the only separators removed) go.
+_FROM = ",\u202f "
+_TO = "."
 # Plain decimal syntax after cleaning: sign, digits with at most one point, exponent.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -20,5 +22,5 @@ def parse_french_number(c: Column | str) -> Column:
     cast would accept (``1d``, ``0x1p3``, ``nan``, ``inf``) and junk such as
     ``1.234,5`` or a U+00A0 separator.
     """
-    cleaned = F.regexp_replace(F.translate(as_col(c), _THOUSANDS_SEPARATORS, ""), ",", ".")
+    cleaned = F.translate(as_col(c), _FROM, _TO)
     return F.when(cleaned.rlike(_DECIMAL), cleaned.cast("double"))

@@ -7,9 +7,9 @@ from pyspark.sql import Column, functions as F
 from routewatch.config import MISSING_TOKENS, NOT_PROVIDED
 from routewatch.functions._col import as_col
 
-# A letter preceded by a non-letter (or a letter at a word start after one).
-_RUN_START = r"(?<=\P{L})(?=\p{L})"
-_INSERTED_SPACE = r"(?<=\P{L}) (?=\p{L})"
+# A non-letter followed by a letter, and the same pair with an inserted space.
+_RUN_START = r"(\P{L})(\p{L})"
+_INSERTED_SPACE = r"(\P{L}) (\p{L})"
 
 
 def null_if_missing(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
@@ -27,13 +27,14 @@ def title_case(c: Column | str) -> Column:
     """Uppercase each letter that starts the text or follows a non-letter; lowercase the rest.
 
     Spark's ``initcap`` only restarts a capital after a space.  A space is
-    inserted before every letter that follows a non-letter, ``initcap``
+    inserted between every non-letter and the letter after it, ``initcap``
     capitalises each such run, and the inserted spaces are removed again: a
-    space that directly precedes a letter and itself follows a non-letter
-    can only be an inserted one.  Accents are kept, nothing is trimmed and
+    space between a non-letter and a letter can only be an inserted one.
+    Matches never overlap, since each ends with a letter and the next one
+    starts with a non-letter.  Accents are kept, nothing is trimmed and
     no Unicode normalisation is applied, so a combining accent (a non-letter)
     restarts the capital after it.
     """
     c = as_col(c)
-    spaced = F.regexp_replace(c, _RUN_START, " ")
-    return F.regexp_replace(F.initcap(spaced), _INSERTED_SPACE, "")
+    spaced = F.regexp_replace(c, _RUN_START, "$1 $2")
+    return F.regexp_replace(F.initcap(spaced), _INSERTED_SPACE, "$1$2")
