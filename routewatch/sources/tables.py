@@ -17,9 +17,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the session has cores.
+
+    Record cleaning is CPU-bound (text parsing), so a small table stored as
+    one row group would otherwise be cleaned by a single task.  A large
+    table already arrives in many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records of the yearly files, every field as text."""
-    return read_table(spark, data_dir, ROUTE_RECORDS)
+    return spread_small_scan(read_table(spark, data_dir, ROUTE_RECORDS))
 
 
 def route_archives(spark: SparkSession, data_dir: str) -> DataFrame:
