@@ -391,3 +391,9 @@ def master_by_year(spark: SparkSession, d: str) -> DataFrame:
     from routewatch.sources import exports
     from routewatch.session import job_dir
     return exports.master_by_year(spark, _master(spark, d), job_dir(spark, "master_by_year"))
+
+
+def release_revisions(spark: SparkSession, d: str) -> DataFrame:
+    """What the latest release changed per year and segment against the previous release."""
+    from routewatch.operators import releases
+    return releases.release_revisions(tables.route_archives(spark, d), _releases(spark, d))

@@ -96,3 +96,27 @@ def test_delivered_archives_match_brute_force(spark):
     for r in archives.select("path", "content").collect():
         expected += brute_force(bytes(r.content), r.path, scan.columns[2:])
     assert rows_of(scan.collect()) == rows_of(expected)
+
+
+def test_release_revisions_compare_with_the_previous_release(spark):
+    from routewatch.operators.releases import release_revisions
+    old = make_zip({"2024.csv": HEAD + "\n202401;INTL;MÉTROPOLE;URANIE;ASIE;100;1;1;1\n"
+                                       "202402;NAT;MÉTROPOLE;OUTRE-MER;FRANCE;50;1;1;1\n"})
+    new = make_zip({"2024.csv": HEAD + "\n202401;INTL;MÉTROPOLE;URANIE;ASIE;150;1;1;1\n"
+                                       "202401;INTL;MÉTROPOLE;URANIE;ASIE;10;1;1;1\n",
+                    "historique/1999.csv": HEAD + "\n199901;INTL;MÉTROPOLE;URANIE;ASIE;7;1;1;1\n"})
+    archives = spark.createDataFrame([("a.zip", 1, len(old), bytearray(old)), ("b.zip", 2, len(new), bytearray(new)),
+                                      ("c.zip", 3, len(new), bytearray(new))],
+                                     "path string, release_id long, length long, content binary")
+    releases = spark.createDataFrame(
+        [(1, "r1", "u1", "2025-01-01"), (2, "r2", "u2", "2025-06-01"), (3, "r3", "u3", "2024-01-01")],
+        "release_id long, source_label string, source_url string, updated_at string"
+    ).withColumn("updated_at", F.to_date("updated_at"))
+    got = {(r.year, r.segment_label): tuple(r)[4:] for r in release_revisions(archives, releases).collect()}
+    assert got == {
+        (2024, "International"): (160.0, 100.0, 60.0, 2, 1),
+        (2024, "National"): (None, 50.0, None, None, 1),
+        (1999, "International"): (7.0, None, None, 1, None),
+    }
+    first = release_revisions(archives, releases, release_id=3).collect()
+    assert {r.previous_release_id for r in first} == {None}
