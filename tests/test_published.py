@@ -52,3 +52,19 @@ def test_full_refresh_equals_scan_then_clean(spark, scratch):
     stored = refresh.published(spark, scratch, "latest_alerts")
     assert rows_of(stored.collect()) == rows_of(alerts.collect())
     assert refresh.published(spark, scratch, "executive_summary").count() >= 1
+
+
+def test_dashboard_rebuilds_when_a_report_table_is_missing(spark, scratch):
+    from routewatch.plans import dashboard
+    d = data_dir("sf0.001")
+    archives, releases = tables.route_archives(spark, d), tables.archive_releases(spark, d)
+    partial = {"monthly_indicators": spark.createDataFrame([(1,)], "x int")}
+    published.publish(partial, scratch)
+    loaded, rebuilt = dashboard.load_or_build(spark, scratch, archives, releases)
+    assert rebuilt and set(loaded) == set(refresh.REPORT_TABLES)
+    assert loaded["monthly_indicators"].columns[0] == "date"
+    again, rebuilt_again = dashboard.load_or_build(spark, scratch, archives, releases)
+    assert not rebuilt_again
+    assert rows_of(again["latest_alerts"].collect()) == rows_of(loaded["latest_alerts"].collect())
+    kpis = dashboard.dashboard_refresh(spark, scratch, archives, releases).first()
+    assert kpis.tables_source == "published" and kpis.alerts == loaded["latest_alerts"].count()
