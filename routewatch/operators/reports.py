@@ -86,16 +86,12 @@ def latest_summed_destinations(monthly: DataFrame) -> DataFrame:
     return one.select("latest_month", F.coalesce(F.col("d"), F.lit(0)).cast("long").alias("destinations"))
 
 
-def segment_alerts(alerts: DataFrame, segment: str = C.ALL_SEGMENTS) -> DataFrame:
-    return segment_filter(alerts, segment)
-
-
 def dashboard_kpis(monthly: DataFrame, monitor: DataFrame, alerts: DataFrame,
                    segment: str = C.ALL_SEGMENTS) -> DataFrame:
     """Latest month, passengers, flights, destinations and watched routes of one segment."""
     totals = latest_totals(monthly, segment)
     dests = latest_distinct_destinations(monthly, monitor, segment).select("destinations")
-    n_alerts = segment_alerts(alerts, segment).agg(F.count(F.lit(1)).alias("alerts"))
+    n_alerts = segment_filter(alerts, segment).agg(F.count(F.lit(1)).alias("alerts"))
     return totals.crossJoin(dests).crossJoin(n_alerts)
 
 
@@ -133,7 +129,7 @@ def volume_order() -> list[Column]:
 
 def alert_table(alerts: DataFrame, segment: str = C.ALL_SEGMENTS) -> DataFrame:
     """Alerts of one segment, busiest first."""
-    rows = alert_projection(segment_alerts(alerts, segment))
+    rows = alert_projection(segment_filter(alerts, segment))
     return numbered(rows, volume_order()).select("position", *ALERT_PROJECTION)
 
 

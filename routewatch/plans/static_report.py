@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from routewatch.config import DEFAULT_CONFIG, MonitorConfig
 from routewatch.operators import reports
-from routewatch.sources.published import publish, read_table, table_run_path
+from routewatch.sources.published import publish, table_run_path
 
 DATASETS = ("overview", "passenger_trend", "top_alerts")
 
@@ -37,6 +37,3 @@ def write_static_report(spark: SparkSession, summary: DataFrame, monthly: DataFr
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
-
-
-__all__ = ["DATASETS", "report_datasets", "write_static_report", "read_table"]

@@ -52,3 +52,20 @@ def test_orderings_break_ties_by_grain(spark):
     assert top == [(1, "Alpha"), (2, "Mid")]
     ta = reports.top_alerts(alerts).orderBy("position").first()
     assert ta.route == "Metropole -> Alpha" and ta.annotation == "+300.0% | Hausse marquee vs N-1" and ta.direction == "up"
+
+
+def test_empty_input(spark):
+    from routewatch.operators import summary
+    empty = raw_table(spark, [])
+    master = cleaning.traffic_master(empty)
+    monthly = indicators.monthly_indicators(master)
+    mon = monitor.destination_monitor(master)
+    alerts = monitor.latest_alerts(mon)
+    releases = spark.createDataFrame([(1, "label", "url", None)], "release_id long, source_label string, source_url string, updated_at date")
+    summ = summary.executive_summary(monthly, summary.select_release(releases))
+    assert summ.count() == 0
+    assert tuple(summary.run_summary(master, alerts).first()) == (0, None, None, 0)
+    assert tuple(summary.coverage_range(master).first()) == (None, None, None)
+    assert tuple(summary.latest_month_label(summ).first()) == (None,)
+    assert tuple(reports.dashboard_kpis(monthly, mon, alerts).first()) == (None, 0, 0, 0, 0)
+    assert tuple(reports.overview_kpis(summ, monthly, alerts).first()) == (None, 0, 0, 0, 0)
