@@ -3,10 +3,12 @@
 The archive table (``path``, ``content``; a Parquet listing or a
 ``binaryFile`` read) is spread over tasks by archive, sized from the
 archives' byte lengths so no task holds more than a bounded share of the
-compressed bytes.  Each task opens its archives with ``zipfile`` and
-streams every data member through pyarrow's CSV reader, yielding Arrow
-batches of bounded size; members are aligned by header name, not position.
-Mapping the missing-value tokens to NULL happens afterwards in the JVM.
+compressed bytes.  Each task opens its archives with ``zipfile`` and cuts
+every data member, as it decompresses, into pieces of bounded size that
+end between records.  The pieces are shuffled and parsed by pyarrow's CSV
+reader in separate tasks; members are aligned by header name, not
+position.  Mapping the missing-value tokens to NULL happens afterwards in
+the JVM.
 
 A first, cheap pass reads only the header line of each member.  It gives
 the union schema (declared before the data pass), the required-column
@@ -28,7 +30,7 @@ from routewatch.functions import null_if_missing
 
 DATA_SUFFIX = ".csv"
 TARGET_PARTITION_BYTES = 64 << 20
-CSV_BLOCK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
 BOM = "\ufeff"
 
 
@@ -76,29 +78,44 @@ def _list_headers(batches):
             names=["archive_path", "source_file", "columns"])
 
 
-def _parse_member(fh, cols: list[str]) -> Iterator:
-    """Arrow batches of one member body (header already consumed), all fields as text."""
-    import pyarrow as pa
-    from pyarrow import csv as pacsv
-
-    if not cols or not fh.peek(1):
-        return
-    reader = pacsv.open_csv(
-        fh,
-        read_options=pacsv.ReadOptions(column_names=cols, block_size=CSV_BLOCK_BYTES),
-        parse_options=pacsv.ParseOptions(delimiter=";", quote_char='"', double_quote=True,
-                                         escape_char=False, newlines_in_values=True, ignore_empty_lines=True),
-        convert_options=pacsv.ConvertOptions(column_types={c: pa.string() for c in cols},
-                                             strings_can_be_null=False, quoted_strings_can_be_null=False),
-    )
-    yield from reader
+def _record_cut(buf: bytes) -> int:
+    """End (exclusive) of the last complete record in ``buf``, or 0.
 
-
-def _parse_archives(columns: Sequence[str]):
+    A record ends at a line feed outside quotes: the number of quote
+    characters before it is even (a doubled ``""`` counts twice).
+    """
+    cut = buf.rfind(b"\n")
+    while cut >= 0 and buf.count(b'"', 0, cut) % 2:
+        cut = buf.rfind(b"\n", 0, cut)
+    return cut + 1
+
+
+def _member_chunks(fh, chunk_bytes: int) -> Iterator[bytes]:
+    """The member body in pieces of about ``chunk_bytes``, cut between records."""
+    rest = b""
+    while True:
+        block = fh.read(chunk_bytes)
+        if not block:
+            break
+        buf = rest + block
+        cut = _record_cut(buf)
+        if cut == 0:
+            rest = buf
+            continue
+        yield buf[:cut]
+        rest = buf[cut:]
+    if rest.strip():
+        yield rest
+
+
+CHUNK_SCHEMA = "archive_path string, source_file string, chunk long, columns array<string>, body binary"
+
+
+def _split_archives(chunk_bytes: int):
     import pyarrow as pa
 
-    names = ["archive_path", "source_file", *columns]
-    schema = pa.schema([(n, pa.string()) for n in names])
+    schema = pa.schema([("archive_path", pa.string()), ("source_file", pa.string()), ("chunk", pa.int64()),
+                        ("columns", pa.list_(pa.string())), ("body", pa.binary())])
 
     def run(batches):
         for batch in batches:
@@ -109,14 +126,47 @@ def _parse_archives(columns: Sequence[str]):
                     for member in _data_members(archive, path):
                         with archive.open(member) as fh:
                             cols = header_fields(fh.readline())
-                            for block in _parse_member(fh, cols):
-                                n = block.num_rows
-                                if n == 0:
-                                    continue
-                                present = dict(zip(block.schema.names, block.columns))
-                                arrays = [pa.array([path] * n, pa.string()), pa.array([member] * n, pa.string())]
-                                arrays += [present[c] if c in present else pa.nulls(n, pa.string()) for c in columns]
-                                yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+                            if not cols:
+                                continue
+                            for k, body in enumerate(_member_chunks(fh, chunk_bytes)):
+                                yield pa.RecordBatch.from_arrays(
+                                    [pa.array([path]), pa.array([member]), pa.array([k], pa.int64()),
+                                     pa.array([cols], pa.list_(pa.string())), pa.array([body], pa.binary())],
+                                    schema=schema)
+    return run
+
+
+def _parse_chunks(columns: Sequence[str]):
+    import pyarrow as pa
+    from pyarrow import csv as pacsv
+
+    names = ["archive_path", "source_file", *columns]
+    schema = pa.schema([(n, pa.string()) for n in names])
+    parse = pacsv.ParseOptions(delimiter=";", quote_char='"', double_quote=True, escape_char=False,
+                               newlines_in_values=True, ignore_empty_lines=True)
+
+    def run(batches):
+        for batch in batches:
+            paths = batch.column("archive_path").to_pylist()
+            members = batch.column("source_file").to_pylist()
+            headers = batch.column("columns").to_pylist()
+            bodies = batch.column("body")
+            for i, path in enumerate(paths):
+                cols = headers[i]
+                table = pacsv.read_csv(
+                    io.BytesIO(bodies[i].as_py()),
+                    read_options=pacsv.ReadOptions(column_names=cols, use_threads=False),
+                    parse_options=parse,
+                    convert_options=pacsv.ConvertOptions(column_types={c: pa.string() for c in cols},
+                                                         strings_can_be_null=False,
+                                                         quoted_strings_can_be_null=False))
+                n = table.num_rows
+                if n == 0:
+                    continue
+                present = dict(zip(table.column_names, table.columns))
+                arrays = [pa.array([path] * n, pa.string()), pa.array([members[i]] * n, pa.string())]
+                arrays += [present[c].combine_chunks() if c in present else pa.nulls(n, pa.string()) for c in columns]
+                yield pa.RecordBatch.from_arrays(arrays, schema=schema)
     return run
 
 
@@ -163,13 +213,20 @@ def union_columns(archives: DataFrame, required: Sequence[str] = C.REQUIRED_COLU
     return [*required, *sorted(found - set(required))]
 
 
-def scan_archives(archives: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def scan_archives(archives: DataFrame, columns: Sequence[str] | None = None,
+                  chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Rows of every data member of every archive, as text, tagged with member and archive.
 
     ``columns`` fixes the output columns; by default they are the union of
     all member headers.  Empty fields and missing-value tokens become NULL.
+    Each member is decompressed once and cut between records into pieces
+    of about ``chunk_bytes``; the pieces are shuffled by key and parsed by
+    separate tasks, so one large archive or member is spread over many
+    tasks (adaptive execution sizes the partitions from the shuffled bytes).
     """
     cols = list(columns) if columns is not None else union_columns(archives)
     schema = ", ".join(f"`{c}` string" for c in ["archive_path", "source_file", *cols])
-    parsed = _spread(archives).mapInArrow(_parse_archives(cols), schema)
+    chunks = _spread(archives).mapInArrow(_split_archives(chunk_bytes), CHUNK_SCHEMA)
+    spread = chunks.repartition("archive_path", "source_file", "chunk")
+    parsed = spread.mapInArrow(_parse_chunks(cols), schema)
     return parsed.select("archive_path", "source_file", *[null_if_missing(c).alias(c) for c in cols])

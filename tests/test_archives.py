@@ -120,3 +120,20 @@ def test_release_revisions_compare_with_the_previous_release(spark):
     }
     first = release_revisions(archives, releases, release_id=3).collect()
     assert {r.previous_release_id for r in first} == {None}
+
+
+def test_tiny_chunks_cut_only_between_records(spark):
+    lines = [HEAD + ";LSN_COMMENTAIRE"]
+    for i in range(200):
+        note = f'"multi\nline; ""quoted"" {i}"' if i % 7 == 0 else ("" if i % 3 else f"plain {i}")
+        lines.append(f"2024{1 + i % 12:02d};INTL;MÉTROPOLE;DEST {i % 9};ASIE;{i} 000;{i},5;{i};1,2;{note}")
+    blob = make_zip({"2024.csv": "\r\n".join(lines) + "\r\n", "2023.csv": "\n".join(lines[:50])})
+    df = arc.scan_archives(archive_frame(spark, [blob]), chunk_bytes=64)
+    assert rows_of(df.collect()) == rows_of(brute_force(blob, "lot_0.zip", df.columns[2:]))
+    assert df.count() == 200 + 49
+
+
+def test_record_cut():
+    assert arc._record_cut(b'a;b\nc;"d\ne"\nf') == len(b'a;b\nc;"d\ne"\n')
+    assert arc._record_cut(b'a;"b\nc') == 0
+    assert arc._record_cut(b'a;"b""\n"\nc') == len(b'a;"b""\n"\n')
