@@ -56,8 +56,15 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
-    """Write one table into a new folder (fails if it exists)."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = (),
+                single_file: bool = False) -> None:
+    """Write one table into a new folder (fails if it exists).
+
+    ``single_file`` writes one part file; use it only for tables of bounded
+    size (one row per month and segment, one month of routes).
+    """
+    if single_file:
+        df = df.coalesce(1)
     if fmt == "csv":
         writer = csv_ready(df).write.mode("errorifexists").options(**CSV_OPTIONS)
         (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
