@@ -68,3 +68,11 @@ def monthly_indicators(master: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -
         *[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("destinations"))
     return with_segment_yoy(monthly, cfg).select(
         *MONTH_KEYS, *MEASURES, "destinations", "passengers_yoy_pct", "direct_flights_yoy_pct")
+
+
+def segment_share(monthly: DataFrame) -> DataFrame:
+    """Each segment's share of the month's passengers (NULL when the month carried none)."""
+    total = F.sum("passengers").over(Window.partitionBy("date"))
+    return (monthly.select("date", "segment_label", "passengers", total.alias("month_passengers"))
+            .withColumn("share_pct", F.when(F.col("month_passengers") != 0,
+                                            F.col("passengers") / F.col("month_passengers") * 100.0)))

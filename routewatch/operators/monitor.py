@@ -151,3 +151,22 @@ def alert_inputs(monitor: DataFrame) -> DataFrame:
     return monitor.select("date", *C.ROUTE_GRAIN,
                           abs_or_zero("passengers_yoy_pct").alias("abs_yoy"),
                           abs_or_zero("rolling_gap_pct").alias("abs_gap"))
+
+
+def route_lifecycle(master: DataFrame) -> DataFrame:
+    """Per route series over all history: first and last month, months active, missing and empty.
+
+    Gaps are why "twelve rows back" is not always a year back; zero months
+    are months with records but no passengers.  Records are first reduced
+    to one row per series and month (map-side partial aggregation).
+    """
+    keys = ("segment_label", "origin_zone", "destination")
+    per_month = master.groupBy(*keys, "date").agg(F.sum("passengers").alias("passengers"))
+    span = (F.year("last_month") - F.year("first_month")) * 12 + F.month("last_month") - F.month("first_month") + 1
+    return (per_month.groupBy(*keys)
+            .agg(F.min("date").alias("first_month"), F.max("date").alias("last_month"),
+                 F.count(F.lit(1)).alias("months_active"),
+                 F.count(F.when(F.col("passengers") == 0, 1)).alias("zero_months"),
+                 F.sum("passengers").alias("passengers"))
+            .withColumn("months_missing", (span - F.col("months_active")).cast("long"))
+            .select(*keys, "first_month", "last_month", "months_active", "months_missing", "zero_months", "passengers"))

@@ -397,3 +397,13 @@ def release_revisions(spark: SparkSession, d: str) -> DataFrame:
     """What the latest release changed per year and segment against the previous release."""
     from routewatch.operators import releases
     return releases.release_revisions(tables.route_archives(spark, d), _releases(spark, d))
+
+
+def route_lifecycle(spark: SparkSession, d: str) -> DataFrame:
+    """When each route series opens and closes, with its gaps and empty months."""
+    return mon.route_lifecycle(_master(spark, d))
+
+
+def segment_share(spark: SparkSession, d: str) -> DataFrame:
+    """Each segment's share of monthly passengers."""
+    return indicators.segment_share(_monthly(spark, d))

@@ -88,3 +88,19 @@ def test_lag_gap_audit_flags_gapped_bases(spark):
     master = cleaning.traffic_master(raw_table(spark, series(values, skip=("201906",))))
     audit = monitor.lag_gap_audit(monitor.route_sums(master)).collect()
     assert [(str(r.date), str(r.base_date), r.months_back) for r in audit] == [("2020-02-01", "2019-01-01", 13)]
+
+
+def test_route_lifecycle_counts_gaps_and_empty_months(spark):
+    values = [20000 + 1000 * i for i in range(14) if i != 5]
+    values[2] = 0
+    master = cleaning.traffic_master(raw_table(spark, series(values, skip=("201906",))))
+    r = monitor.route_lifecycle(master).first()
+    assert (str(r.first_month), str(r.last_month), r.months_active, r.months_missing, r.zero_months) == (
+        "2019-01-01", "2020-02-01", 13, 1, 1)
+
+
+def test_segment_share(spark):
+    rows = series([300] * 2) + series([100] * 2, seg="NAT", dest="OUTRE-MER")
+    monthly = indicators.monthly_indicators(cleaning.traffic_master(raw_table(spark, rows)))
+    got = {(str(r.date), r.segment_label): r.share_pct for r in indicators.segment_share(monthly).collect()}
+    assert got[("2019-01-01", "International")] == 75.0 and got[("2019-02-01", "National")] == 25.0
