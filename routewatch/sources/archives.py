@@ -136,6 +136,23 @@ def _split_archives(chunk_bytes: int):
     return run
 
 
+def _ragged_chunk(body: bytes, cols: list[str], where: str):
+    """Parse a piece whose rows do not all have the header's field count.
+
+    Short rows are padded with missing values; a row with more fields than
+    the header is an error, as no column can be assigned to the extras.
+    """
+    import pyarrow as pa
+
+    records = [r for r in csv.reader(io.StringIO(body.decode("utf-8"), newline=""), delimiter=";", quotechar='"')
+               if r]
+    for r in records:
+        if len(r) > len(cols):
+            raise ValueError(f"{where}: a line has {len(r)} fields but the header names {len(cols)}")
+    columns = [[r[j] if j < len(r) else None for r in records] for j in range(len(cols))]
+    return pa.table([pa.array(c, pa.string()) for c in columns], names=cols)
+
+
 def _parse_chunks(columns: Sequence[str]):
     import pyarrow as pa
     from pyarrow import csv as pacsv
@@ -153,13 +170,17 @@ def _parse_chunks(columns: Sequence[str]):
             bodies = batch.column("body")
             for i, path in enumerate(paths):
                 cols = headers[i]
-                table = pacsv.read_csv(
-                    io.BytesIO(bodies[i].as_py()),
-                    read_options=pacsv.ReadOptions(column_names=cols, use_threads=False),
-                    parse_options=parse,
-                    convert_options=pacsv.ConvertOptions(column_types={c: pa.string() for c in cols},
-                                                         strings_can_be_null=False,
-                                                         quoted_strings_can_be_null=False))
+                body = bodies[i].as_py()
+                try:
+                    table = pacsv.read_csv(
+                        io.BytesIO(body),
+                        read_options=pacsv.ReadOptions(column_names=cols, use_threads=False),
+                        parse_options=parse,
+                        convert_options=pacsv.ConvertOptions(column_types={c: pa.string() for c in cols},
+                                                             strings_can_be_null=False,
+                                                             quoted_strings_can_be_null=False))
+                except pa.ArrowInvalid:
+                    table = _ragged_chunk(body, cols, f"{path}!{members[i]}")
                 n = table.num_rows
                 if n == 0:
                     continue

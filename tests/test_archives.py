@@ -137,3 +137,13 @@ def test_record_cut():
     assert arc._record_cut(b'a;b\nc;"d\ne"\nf') == len(b'a;b\nc;"d\ne"\n')
     assert arc._record_cut(b'a;"b\nc') == 0
     assert arc._record_cut(b'a;"b""\n"\nc') == len(b'a;"b""\n"\n')
+
+
+def test_short_rows_are_padded_and_long_rows_fail(spark):
+    blob = make_zip({"2024.csv": HEAD + "\n202401;INTL;MÉTROPOLE;URANIE;ASIE;5\n202402;INTL;MÉTROPOLE;URANIE;ASIE;6;1;1;1\n"})
+    rows = {r.ANMOIS: r for r in arc.scan_archives(archive_frame(spark, [blob])).collect()}
+    assert rows["202401"].LSN_PAX == "5" and rows["202401"].LSN_PEQ is None and rows["202401"].LSN_FRP is None
+    assert rows["202402"].LSN_FRP == "1"
+    bad = make_zip({"2024.csv": HEAD + "\n202401;INTL;MÉTROPOLE;URANIE;ASIE;5;1;1;1;extra\n"})
+    with pytest.raises(Exception, match="fields but the header"):
+        arc.scan_archives(archive_frame(spark, [bad])).collect()
