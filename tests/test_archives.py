@@ -147,3 +147,19 @@ def test_short_rows_are_padded_and_long_rows_fail(spark):
     bad = make_zip({"2024.csv": HEAD + "\n202401;INTL;MÉTROPOLE;URANIE;ASIE;5;1;1;1;extra\n"})
     with pytest.raises(Exception, match="fields but the header"):
         arc.scan_archives(archive_frame(spark, [bad])).collect()
+
+
+def test_header_schema_of_delivered_archives_matches_brute_force(spark):
+    archives = tables.route_archives(spark, data_dir("sf0.1"))
+    members, holders = {}, {}
+    for r in archives.select("path", "content").collect():
+        with zipfile.ZipFile(io.BytesIO(bytes(r.content))) as z:
+            for name in z.namelist():
+                if not name.endswith(".csv"):
+                    continue
+                first = z.open(name).readline().decode("utf-8-sig").rstrip("\r\n")
+                for col in set(next(csv.reader([first], delimiter=";"))) if first else ():
+                    members[col] = members.get(col, 0) + 1
+                    holders.setdefault(col, set()).add(r.path)
+    got = {r.column_name: (r.members, r.archives) for r in arc.header_schema(archives).collect()}
+    assert got == {c: (members[c], len(holders[c])) for c in members}

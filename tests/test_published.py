@@ -68,3 +68,19 @@ def test_dashboard_rebuilds_when_a_report_table_is_missing(spark, scratch):
     assert rows_of(again["latest_alerts"].collect()) == rows_of(loaded["latest_alerts"].collect())
     kpis = dashboard.dashboard_refresh(spark, scratch, archives, releases).first()
     assert kpis.tables_source == "published" and kpis.alerts == loaded["latest_alerts"].count()
+
+
+def test_static_report_writes_the_report_tables(spark, scratch):
+    from routewatch.operators import indicators, reports
+    from routewatch.plans import static_report
+    master = cleaning.traffic_master(tables.route_records(spark, data_dir("sf0.001")))
+    monthly = indicators.monthly_indicators(master)
+    alerts = monitor.latest_alerts(monitor.destination_monitor(master))
+    releases = tables.archive_releases(spark, data_dir("sf0.001"))
+    summ = summary.executive_summary(monthly, summary.select_release(releases))
+    counts = {r.dataset: r.rows for r in static_report.write_static_report(spark, summ, monthly, alerts, scratch).collect()}
+    assert counts == {"overview": 1, "passenger_trend": reports.passenger_trend(monthly).count(),
+                      "top_alerts": reports.top_alerts(alerts).count()}
+    schema = reports.top_alerts(alerts).schema
+    back = published.read_table(spark, scratch, "top_alerts", schema)
+    assert rows_of(back.collect()) == rows_of(reports.top_alerts(alerts).collect())
