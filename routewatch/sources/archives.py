@@ -20,14 +20,21 @@ from __future__ import annotations
 import csv
 import io
 import math
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
 from routewatch import config as C
 from routewatch.functions import null_if_missing
 
+# The functions below run in executor Python workers.  Pickling this module
+# by value ships them with each task, so executors need not have the package
+# installed (no --py-files or addPyFile step).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DATA_SUFFIX = ".csv"
 TARGET_PARTITION_BYTES = 64 << 20
 CHUNK_BYTES = 8 << 20
