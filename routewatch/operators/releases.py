@@ -3,7 +3,7 @@
 Each release re-delivers the yearly files, and later releases revise
 earlier years.  Both releases' archives are scanned and cleaned the same
 way, reduced to one row per year and segment with map-side partial
-aggregation, and the two small aggregates are joined.
+aggregation, and the two small aggregates are joined on year and segment.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from routewatch.sources.archives import scan_archives, union_columns
 
 def previous_release(releases: DataFrame, release: DataFrame) -> DataFrame:
     """The release published last before ``release`` (at most one row)."""
-    chosen = release.select(F.col("updated_at").alias("chosen_at"))
-    earlier = releases.crossJoin(F.broadcast(chosen)).where(F.col("updated_at") < F.col("chosen_at"))
-    return earlier.orderBy(F.col("updated_at").desc(), F.col("release_id").desc()).limit(1).drop("chosen_at")
+    earlier = releases.where(F.col("updated_at") < release.select("updated_at").scalar())
+    return earlier.orderBy(F.col("updated_at").desc(), F.col("release_id").desc()).limit(1)
 
 
 def _of(archives: DataFrame, release: DataFrame) -> DataFrame:
@@ -49,10 +48,9 @@ def release_revisions(archives: DataFrame, releases: DataFrame, release_id: int
     prev = _yearly(_of(archives, before), columns, cfg).select(
         "year", "segment_label", F.col("passengers").alias("previous_passengers"),
         F.col("records").alias("previous_records"))
-    ids = (release.select("release_id")
-           .crossJoin(before.agg(F.max("release_id").alias("previous_release_id"))))
     return (cur.join(prev, ["year", "segment_label"], "full")
-            .crossJoin(F.broadcast(ids))
+            .withColumns({"release_id": release.select("release_id").scalar(),
+                          "previous_release_id": before.agg(F.max("release_id")).scalar()})
             .withColumn("passenger_change_pct", percent_deviation("passengers", "previous_passengers"))
             .select("release_id", "previous_release_id", "year", "segment_label", "passengers",
                     "previous_passengers", "passenger_change_pct", "records", "previous_records"))

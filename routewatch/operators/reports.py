@@ -68,15 +68,15 @@ def segment_latest_month(monthly: DataFrame, segment: str = C.ALL_SEGMENTS) -> D
 
 
 def _monitor_rows_at(monitor: DataFrame, month: DataFrame, segment: str) -> DataFrame:
-    rows = segment_filter(monitor, segment)
-    return rows.join(F.broadcast(month.select(F.col("latest_month").alias("date"))), "date", "left_semi")
+    """Monitor rows of the segment at the one-row ``month`` frame's month."""
+    return segment_filter(monitor, segment).where(F.col("date") == month.select("latest_month").scalar())
 
 
 def latest_distinct_destinations(monthly: DataFrame, monitor: DataFrame, segment: str = C.ALL_SEGMENTS) -> DataFrame:
     """Distinct monitored destinations of the segment's last month, each counted once."""
     month = segment_latest_month(monthly, segment)
-    n = _monitor_rows_at(monitor, month, segment).agg(F.count_distinct("destination").alias("destinations"))
-    return month.crossJoin(n)
+    n = _monitor_rows_at(monitor, month, segment).agg(F.count_distinct("destination"))
+    return month.withColumn("destinations", n.scalar())
 
 
 def latest_summed_destinations(monthly: DataFrame) -> DataFrame:
@@ -89,10 +89,9 @@ def latest_summed_destinations(monthly: DataFrame) -> DataFrame:
 def dashboard_kpis(monthly: DataFrame, monitor: DataFrame, alerts: DataFrame,
                    segment: str = C.ALL_SEGMENTS) -> DataFrame:
     """Latest month, passengers, flights, destinations and watched routes of one segment."""
-    totals = latest_totals(monthly, segment)
     dests = latest_distinct_destinations(monthly, monitor, segment).select("destinations")
-    n_alerts = segment_filter(alerts, segment).agg(F.count(F.lit(1)).alias("alerts"))
-    return totals.crossJoin(dests).crossJoin(n_alerts)
+    n_alerts = segment_filter(alerts, segment).agg(F.count(F.lit(1)))
+    return latest_totals(monthly, segment).withColumns({"destinations": dests.scalar(), "alerts": n_alerts.scalar()})
 
 
 def passenger_trend(monthly: DataFrame, segments: Sequence[str] = DEFAULT_CONFIG.trend_segments) -> DataFrame:
@@ -181,8 +180,8 @@ def overview_kpis(summary: DataFrame, monthly: DataFrame, alerts: DataFrame) ->
         F.coalesce(F.sum("passengers").cast("long"), F.lit(0)).alias("passengers"),
         F.coalesce(F.sum("direct_flights").cast("long"), F.lit(0)).alias("direct_flights"))
     dests = latest_summed_destinations(monthly).select("destinations")
-    n_alerts = alerts.agg(F.count(F.lit(1)).alias("alerts"))
-    return head.crossJoin(dests).crossJoin(n_alerts)
+    n_alerts = alerts.agg(F.count(F.lit(1)))
+    return head.withColumns({"destinations": dests.scalar(), "alerts": n_alerts.scalar()})
 
 
 def monthly_texts(monthly: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Executive summary, provenance, coverage and run figures.
 
-Every figure here is a one-row aggregate; one-row frames are the only
-things broadcast, and their size is fixed by construction.
+Every figure here is a one-row aggregate.  Values of one row (a release's
+provenance, a latest month, a count) are attached to other rows as
+uncorrelated scalar subqueries, evaluated once, so no join is needed.
 """
 
 from __future__ import annotations
@@ -40,9 +41,15 @@ def release_stamp(release: DataFrame) -> DataFrame:
     )
 
 
+def with_stamp(df: DataFrame, release: DataFrame) -> DataFrame:
+    """Add the release's three provenance values (scalar subqueries) to every row."""
+    stamp = release_stamp(release)
+    return df.withColumns({c: stamp.select(c).scalar() for c in PROVENANCE})
+
+
 def provenance_columns(monthly: DataFrame, release: DataFrame) -> DataFrame:
     """Stamp every monthly row with the release's label, update date and address."""
-    return monthly.crossJoin(F.broadcast(release_stamp(release)))
+    return with_stamp(monthly, release)
 
 
 def executive_summary(monthly: DataFrame, release: DataFrame) -> DataFrame:
@@ -52,13 +59,10 @@ def executive_summary(monthly: DataFrame, release: DataFrame) -> DataFrame:
     every month and segment present in the master, so the master is not
     scanned again.
     """
-    stamp = release_stamp(release)
-    span = monthly.agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
-    covered = span.select(F.concat_ws("-", F.col("y0").cast("string"), F.col("y1").cast("string")).alias("covered_years"))
+    span = monthly.agg(F.concat_ws("-", F.min("year").cast("string"), F.max("year").cast("string")))
     last = monthly.where(F.col("date") == latest_date(monthly))
-    return (last.crossJoin(F.broadcast(stamp))
-            .withColumn("latest_data_month", format_month("date"))
-            .crossJoin(F.broadcast(covered)))
+    return (with_stamp(last, release)
+            .withColumns({"latest_data_month": format_month("date"), "covered_years": span.scalar()}))
 
 
 def run_summary(master: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -66,13 +70,13 @@ def run_summary(master: DataFrame, alerts: DataFrame) -> DataFrame:
     figures = master.agg(F.count(F.lit(1)).alias("master_rows"),
                          F.min("year").cast("int").alias("first_year"),
                          F.max("year").cast("int").alias("last_year"))
-    return figures.crossJoin(alerts.agg(F.count(F.lit(1)).alias("alerts")))
+    return figures.withColumn("alerts", alerts.agg(F.count(F.lit(1))).scalar())
 
 
 def row_counts(master: DataFrame, alerts: DataFrame) -> DataFrame:
     """Master rows (repeats counted) and latest alert rows."""
     return (master.agg(F.count(F.lit(1)).alias("master_rows"))
-            .crossJoin(alerts.agg(F.count(F.lit(1)).alias("alert_rows"))))
+            .withColumn("alert_rows", alerts.agg(F.count(F.lit(1))).scalar()))
 
 
 def latest_month_label(summary: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ MEMBERS = {
 
 
 def brute_force(blob, path, columns):
-    """Reference reader: Python's csv module over every .csv member."""
+    """Brute-force reader: Python's csv module over every .csv member."""
     out = []
     with zipfile.ZipFile(io.BytesIO(blob)) as z:
         for name in sorted(n for n in z.namelist() if n.endswith(".csv")):
