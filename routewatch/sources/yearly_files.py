@@ -6,7 +6,10 @@ in another order would be silently swapped.  Files are therefore grouped
 by their header, each group is read on its own (header by name), and the
 groups are stacked by column name with absent columns left NULL.  Each row
 carries its file's path relative to the root (``historique/1995.csv``).
-Only the file listing and one header line per file reach the driver.
+Only the file listing and one header line per file reach the driver; each
+header is one small read, which suits yearly files (dozens per dataset) but
+not millions of tiny files, for which the archive scan's single header pass
+over executors is the better route.
 """
 
 from __future__ import annotations
