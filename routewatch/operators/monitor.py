@@ -170,3 +170,19 @@ def route_lifecycle(master: DataFrame) -> DataFrame:
                  F.sum("passengers").alias("passengers"))
             .withColumn("months_missing", (span - F.col("months_active")).cast("long"))
             .select(*keys, "first_month", "last_month", "months_active", "months_missing", "zero_months", "passengers"))
+
+
+def watch_streaks(monitor: DataFrame) -> DataFrame:
+    """Latest alerts with the number of consecutive series rows under watch ending at them.
+
+    Rows are numbered along each series (month, then continent); the streak
+    of a watched row is its number minus that of the series' last row not
+    under watch.  One window pass per series, like the monitor itself.
+    """
+    w = series_window()
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rn = F.row_number().over(w)
+    numbered = monitor.withColumn("_rn", rn)
+    last_quiet = F.max(F.when(F.col("alert_level") != C.LEVEL_WATCH, F.col("_rn"))).over(upto)
+    streaks = numbered.withColumn("watch_streak", (F.col("_rn") - F.coalesce(last_quiet, F.lit(0))).cast("long"))
+    return latest_alerts(streaks).select("date", *C.ROUTE_GRAIN, "passengers", "alert_reason", "watch_streak")

@@ -407,3 +407,8 @@ def route_lifecycle(spark: SparkSession, d: str) -> DataFrame:
 def segment_share(spark: SparkSession, d: str) -> DataFrame:
     """Each segment's share of monthly passengers."""
     return indicators.segment_share(_monthly(spark, d))
+
+
+def watch_streaks(spark: SparkSession, d: str) -> DataFrame:
+    """Latest alerts with how many consecutive rows each route has been under watch."""
+    return mon.watch_streaks(_monitor(spark, d))

@@ -104,3 +104,11 @@ def test_segment_share(spark):
     monthly = indicators.monthly_indicators(cleaning.traffic_master(raw_table(spark, rows)))
     got = {(str(r.date), r.segment_label): r.share_pct for r in indicators.segment_share(monthly).collect()}
     assert got[("2019-01-01", "International")] == 75.0 and got[("2019-02-01", "National")] == 25.0
+
+
+def test_watch_streaks(spark):
+    # Quiet for a year, then three rising months that stay on watch.
+    rows = series([10000] * 12 + [50000, 60000, 70000])
+    mon = monitor.destination_monitor(cleaning.traffic_master(raw_table(spark, rows)))
+    got = monitor.watch_streaks(mon).collect()
+    assert [(str(r.date), r.watch_streak) for r in got] == [("2020-03-01", 3)]
