@@ -25,6 +25,21 @@ def _master(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.traffic_master(_raw(spark, d))
 
 
+def _stored_master(spark: SparkSession, d: str) -> DataFrame:
+    """The master written once (Parquet split by year) for queries that build several tables.
+
+    Used where three or more branches need the parsed text columns: each
+    would otherwise parse the raw text again, while the stored copy is
+    parsed once, read column-pruned (the monitor reads only its years) and
+    cuts the lineage.
+    """
+    from routewatch.session import run_dir
+    from routewatch.sources.published import write_table
+    path = f"{run_dir(spark, 'stored_master')}/traffic_master"
+    write_table(_master(spark, d), path, "parquet", partition_by=("year",))
+    return spark.read.option("basePath", path).parquet(path)
+
+
 def _monthly(spark: SparkSession, d: str) -> DataFrame:
     return indicators.monthly_indicators(_master(spark, d))
 
@@ -273,7 +288,7 @@ def latest_distinct_destinations(spark: SparkSession, d: str, segment: str = "To
 
 
 def dashboard_kpis(spark: SparkSession, d: str, segment: str = "Tous") -> DataFrame:
-    master = _master(spark, d)
+    master = _stored_master(spark, d)
     monitor = mon.destination_monitor(master)
     return reports.dashboard_kpis(indicators.monthly_indicators(master), monitor, mon.latest_alerts(monitor), segment)
 
@@ -320,7 +335,7 @@ def trend_direction(spark: SparkSession, d: str) -> DataFrame:
 
 
 def overview_kpis(spark: SparkSession, d: str) -> DataFrame:
-    master = _master(spark, d)
+    master = _stored_master(spark, d)
     monthly = indicators.monthly_indicators(master)
     alerts = mon.latest_alerts(mon.destination_monitor(master))
     return reports.overview_kpis(summary.executive_summary(monthly, _release(spark, d)), monthly, alerts)
@@ -368,7 +383,7 @@ def dashboard_refresh(spark: SparkSession, d: str) -> DataFrame:
 def static_report(spark: SparkSession, d: str) -> DataFrame:
     from routewatch.plans import static_report as report
     from routewatch.session import job_dir
-    master = _master(spark, d)
+    master = _stored_master(spark, d)
     monthly = indicators.monthly_indicators(master)
     alerts = mon.latest_alerts(mon.destination_monitor(master))
     summ = summary.executive_summary(monthly, _release(spark, d))
