@@ -163,3 +163,21 @@ def test_header_schema_of_delivered_archives_matches_brute_force(spark):
                     holders.setdefault(col, set()).add(r.path)
     got = {r.column_name: (r.members, r.archives) for r in arc.header_schema(archives).collect()}
     assert got == {c: (members[c], len(holders[c])) for c in members}
+
+
+def test_full_refresh_reads_only_the_chosen_release(spark, scratch):
+    from routewatch.plans import refresh
+    old = make_zip({"2024.csv": HEAD + "\n202401;INTL;MÉTROPOLE;URANIE;ASIE;100;1;1;1\n" * 3})
+    new = make_zip({"2024.csv": HEAD + "\n202401;INTL;MÉTROPOLE;URANIE;ASIE;100;1;1;1\n",
+                    "historique/1999.csv": HEAD + "\n199901;INTL;MÉTROPOLE;URANIE;ASIE;7;1;1;1\n"})
+    archives = spark.createDataFrame([("a.zip", 1, len(old), bytearray(old)), ("b.zip", 2, len(new), bytearray(new))],
+                                     "path string, release_id long, length long, content binary")
+    releases = spark.createDataFrame([(1, "r1", "u1", "2025-01-01"), (2, "r2", "u2", "2025-06-01")],
+                                     "release_id long, source_label string, source_url string, updated_at string"
+                                     ).withColumn("updated_at", F.to_date("updated_at"))
+    latest = refresh.archive_full_refresh(spark, archives, releases, scratch).first()
+    assert (latest.master_rows, latest.first_year, latest.last_year) == (2, 1999, 2024)
+    first = refresh.archive_full_refresh(spark, archives, releases, scratch, release_id=1).first()
+    assert (first.master_rows, first.first_year, first.last_year) == (3, 2024, 2024)
+    summary_row = refresh.published(spark, scratch, "executive_summary").first()
+    assert summary_row.source_label == "r1" and summary_row.covered_years == "2024-2024"
