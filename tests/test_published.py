@@ -84,3 +84,22 @@ def test_static_report_writes_the_report_tables(spark, scratch):
     schema = reports.top_alerts(alerts).schema
     back = published.read_table(spark, scratch, "top_alerts", schema)
     assert rows_of(back.collect()) == rows_of(reports.top_alerts(alerts).collect())
+
+
+def test_dashboard_view_over_published_tables(spark, scratch):
+    from routewatch.operators import reports
+    from routewatch.plans import dashboard
+    d = data_dir("sf0.001")
+    refresh.archive_full_refresh(spark, tables.route_archives(spark, d), tables.archive_releases(spark, d), scratch)
+    loaded, rebuilt = dashboard.load_or_build(spark, scratch, tables.route_archives(spark, d),
+                                              tables.archive_releases(spark, d))
+    assert not rebuilt
+    view = dashboard.dashboard_view(loaded, "National")
+    assert set(view) == {"segment_options", "kpis", "passenger_trend", "top_destinations", "alert_table"}
+    monthly, alerts = loaded["monthly_indicators"], loaded["latest_alerts"]
+    assert {r.segment_label for r in view["passenger_trend"].collect()} <= {"National"}
+    assert view["passenger_trend"].count() == monthly.where(F.col("segment_label") == "National").count()
+    assert view["alert_table"].count() == alerts.where(F.col("segment_label") == "National").count()
+    assert {r.segment_label for r in view["top_destinations"].collect()} <= {"National"}
+    assert view["kpis"].first().alerts == view["alert_table"].count()
+    assert rows_of(view["segment_options"].collect()) == rows_of(reports.segment_options(monthly).collect())
