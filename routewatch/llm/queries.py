@@ -8,9 +8,11 @@ test items that must not be trained on.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from routewatch.llm import ngram_model, quality, simhash
+from routewatch.llm import decontaminate, line_dedup, ngram_model, pieces, quality, simhash
 from routewatch.session import run_dir
 
 
@@ -43,3 +45,19 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     return (simhash.near_duplicates(docs, run_dir(spark, "simhash"))
             .select("doc_id", "fingerprint", "component_id"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds."""
+    return line_dedup.dedup_lines(table(spark, folder, "documents"), run_dir(spark, "line_dedup"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items found in documents, with the edits between item and text."""
+    return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def piece_ids(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """The vocabulary pieces of every document, and the text decoded from them."""
+    vocabulary = pieces.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.decode(pieces.encode(table(spark, folder, "documents"), vocabulary), vocabulary)
