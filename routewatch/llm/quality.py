@@ -176,7 +176,7 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def _measured(model: QualityModel | None):
+def _measured(model: QualityModel | None, carry: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             data, offsets = text_bytes(batch["text"])
@@ -190,11 +190,9 @@ def _measured(model: QualityModel | None):
                 [repeated_window_words(WORD.findall(t)) for t in texts],
             ]
             chance = model.probability(scores(data, offsets, model.weights)) if model else np.ones(len(batch))
-            kept = [batch[c] for c in batch.schema.names if c != "text"]
-            names = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*kept, *(pa.array(m, pa.int64()) for m in measures), pa.array(chance, pa.float64())],
-                [*names, *(m.split()[0] for m in MEASURES.split(", ")), "quality_probability"])
+                [*(batch[c] for c in carry), *(pa.array(m, pa.int64()) for m in measures), pa.array(chance, pa.float64())],
+                [*carry, *(m.split()[0] for m in MEASURES.split(", ")), "quality_probability"])
     return run
 
 
@@ -209,7 +207,7 @@ def quality_rules(docs: DataFrame, model: QualityModel | None, carry: tuple[str,
     names the columns passed on beside the results.
     """
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
-    rows = docs.select(*carry, "text").mapInArrow(_measured(model), f"{types}, {MEASURES}, quality_probability double")
+    rows = docs.select(*dict.fromkeys([*carry, "text"])).mapInArrow(_measured(model, list(carry)), f"{types}, {MEASURES}, quality_probability double")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (rows.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= MIN_PROBABILITY)))

@@ -12,7 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from routewatch.llm import decontaminate, line_dedup, ngram_model, pieces, quality, simhash
+from routewatch.llm import decontaminate, line_dedup, ngram_model, personal_data, pieces, quality, simhash, token_files, url_filter, warc
+from routewatch.llm.storage import stored
 from routewatch.session import run_dir
 
 
@@ -61,3 +62,36 @@ def piece_ids(spark: SparkSession, folder: str, model_file: str | None = None) -
     """The vocabulary pieces of every document, and the text decoded from them."""
     vocabulary = pieces.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.decode(pieces.encode(table(spark, folder, "documents"), vocabulary), vocabulary)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back, and report each page's payload record."""
+    path = run_dir(spark, "warc")
+    warc.write_pages(table(spark, folder, "pages"), f"{path}/archives")
+    found = warc.captures(warc.read_records(spark, f"{path}/archives", payloads=False))
+    return (warc.page_payloads(stored(found, f"{path}/captures"))
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+URL_RULES = [url_filter.Rule("block", "net"), url_filter.Rule("allow", "example.net", "/en/"),
+             url_filter.Rule("block", "example.com", "/de/"), url_filter.Rule("allow", "org", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by rule or by the trained classifier."""
+    return url_filter.judge(table(spark, folder, "pages"), URL_RULES, url_filter.train(spark))
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode all documents to binary token files, and report each document as read back from them."""
+    name = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_tokens(table(spark, folder, "documents"), run_dir(spark, "token_files"), name)
+    return token_files.read_tokens(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document: counts, a digest of the pattern spans, and all spans."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.find(docs, personal_data.train(docs))
+    return found.select("doc_id", *(f"n_{k}" for k in personal_data.KINDS),
+                        F.sha2(F.col("pattern_spans").cast("binary"), 256).alias("base_sha256"), "spans")
