@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from routewatch.config import ALL_SEGMENTS
 from routewatch.operators import cleaning, indicators, monitor, reports, summary
@@ -55,7 +55,14 @@ def main(argv: list[str] | None = None) -> None:
         summ = summary.executive_summary(monthly, summary.select_release(releases))
         write_static_report(spark, summ, monthly, alerts, args.out).show(truncate=False)
         return
-    reports.alert_table(alerts, args.segment).orderBy("position").show(100, truncate=False)
+    print_rows(reports.alert_table(alerts, args.segment).orderBy("position"))
+
+
+def print_rows(df: DataFrame) -> None:
+    """Print every row, tab-separated under the column names."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
 
 
 if __name__ == "__main__":

@@ -6,7 +6,7 @@ from pyspark.sql import Column, functions as F
 
 from routewatch.functions._col import as_col
 
-_PERIOD = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+_PERIOD = r"\A[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def parse_period(c: Column | str) -> Column:

@@ -91,6 +91,19 @@ def traffic_master(raw: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataF
     return with_parts.select(*passthrough, *MASTER_DERIVED)
 
 
+ROUTE_MONTH_DIMENSIONS = ("date", "year", "month", "segment_label", "origin_zone", "destination", "destination_continent")
+
+
+def route_months(master: DataFrame) -> DataFrame:
+    """Measure sums and ``records`` per route and month.
+
+    The monthly table, the monitor and the run figures follow from these rows
+    as they do from the master.
+    """
+    return master.groupBy(*ROUTE_MONTH_DIMENSIONS).agg(
+        *[F.sum(m).alias(m) for m in ("passengers", "commercial_units", "direct_flights")], F.count(F.lit(1)).alias("records"))
+
+
 QUARANTINE_MISSING_SEGMENT = "missing_segment"
 QUARANTINE_TOTAL_ROW = "total_row"
 QUARANTINE_UNREADABLE = "unreadable_measure"

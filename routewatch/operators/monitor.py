@@ -40,6 +40,11 @@ def recent_years(master: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> Data
     return master.where(F.col("year") >= cfg.start_year).select(*RECENT_COLUMNS)
 
 
+def recent_records(raw: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Raw records from the start year on, by their period text, so that the scan can skip the rest."""
+    return raw.where(F.col("ANMOIS") >= f"{cfg.start_year}01")
+
+
 def route_sums(master: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
     """Passenger and flight totals per route-month (continent kept as a key)."""
     return (recent_years(master, cfg).groupBy(*C.ROUTE_MONTH_KEYS)

@@ -7,7 +7,7 @@ uncorrelated scalar subqueries, evaluated once, so no join is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from routewatch.functions import format_month
 from routewatch.operators.monitor import latest_date
@@ -65,9 +65,14 @@ def executive_summary(monthly: DataFrame, release: DataFrame) -> DataFrame:
             .withColumns({"latest_data_month": format_month("date"), "covered_years": span.scalar()}))
 
 
+def _records(master: DataFrame) -> Column:
+    """Number of master rows, also where they were summed to route-months."""
+    return F.coalesce(F.sum("records"), F.lit(0)) if "records" in master.columns else F.count(F.lit(1))
+
+
 def run_summary(master: DataFrame, alerts: DataFrame) -> DataFrame:
     """Master rows, first and last year, and alert count of a batch run."""
-    figures = master.agg(F.count(F.lit(1)).alias("master_rows"),
+    figures = master.agg(_records(master).alias("master_rows"),
                          F.min("year").cast("int").alias("first_year"),
                          F.max("year").cast("int").alias("last_year"))
     return figures.withColumn("alerts", alerts.agg(F.count(F.lit(1))).scalar())
@@ -75,7 +80,7 @@ def run_summary(master: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def row_counts(master: DataFrame, alerts: DataFrame) -> DataFrame:
     """Master rows (repeats counted) and latest alert rows."""
-    return (master.agg(F.count(F.lit(1)).alias("master_rows"))
+    return (master.agg(_records(master).alias("master_rows"))
             .withColumn("alert_rows", alerts.agg(F.count(F.lit(1))).scalar()))
 
 

@@ -8,6 +8,8 @@ run any table of the monitor on its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routewatch.config import DEFAULT_CONFIG
@@ -25,19 +27,17 @@ def _master(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.traffic_master(_raw(spark, d))
 
 
-def _stored_master(spark: SparkSession, d: str) -> DataFrame:
-    """The master written once (Parquet split by year) for queries that build several tables.
+def _route_months(spark: SparkSession, d: str) -> DataFrame:
+    """Sums per route and month, stored once for queries that build several tables.
 
-    Used where three or more branches need the parsed text columns: each
-    would otherwise parse the raw text again, while the stored copy is
-    parsed once, read column-pruned (the monitor reads only its years) and
-    cuts the lineage.
+    The records are read and parsed in one pass; what is stored has a row per
+    route and month, not per record.
     """
     from routewatch.session import run_dir
     from routewatch.sources.published import write_table
-    path = f"{run_dir(spark, 'stored_master')}/traffic_master"
-    write_table(_master(spark, d), path, "parquet", partition_by=("year",))
-    return spark.read.option("basePath", path).parquet(path)
+    path = run_dir(spark, "route_months")
+    write_table(cleaning.route_months(_master(spark, d)), path)
+    return spark.read.parquet(path)
 
 
 def _monthly(spark: SparkSession, d: str) -> DataFrame:
@@ -45,11 +45,11 @@ def _monthly(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _monitor(spark: SparkSession, d: str) -> DataFrame:
-    return mon.destination_monitor(_master(spark, d))
+    return mon.destination_monitor(cleaning.traffic_master(mon.recent_records(_raw(spark, d))))
 
 
 def _route_sums(spark: SparkSession, d: str) -> DataFrame:
-    return mon.route_sums(_master(spark, d))
+    return mon.route_sums(cleaning.traffic_master(mon.recent_records(_raw(spark, d))))
 
 
 def _alerts(spark: SparkSession, d: str) -> DataFrame:
@@ -60,8 +60,8 @@ def _release(spark: SparkSession, d: str, release_id: int | None = None) -> Data
     return summary.select_release(tables.archive_releases(spark, d), release_id)
 
 
-def _summary(spark: SparkSession, d: str) -> DataFrame:
-    return summary.executive_summary(_monthly(spark, d), _release(spark, d))
+def _summary(spark: SparkSession, d: str, release_id: int | None = None) -> DataFrame:
+    return summary.executive_summary(_monthly(spark, d), _release(spark, d, release_id))
 
 
 # Core tables ------------------------------------------------------------------------------------
@@ -82,12 +82,12 @@ def latest_alerts(spark: SparkSession, d: str) -> DataFrame:
     return _alerts(spark, d)
 
 
-def executive_summary(spark: SparkSession, d: str) -> DataFrame:
-    return _summary(spark, d)
+def executive_summary(spark: SparkSession, d: str, release_id: int | None = None) -> DataFrame:
+    return _summary(spark, d, release_id)
 
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
-    master = _master(spark, d)
+    master = _route_months(spark, d)
     return summary.run_summary(master, mon.latest_alerts(mon.destination_monitor(master)))
 
 
@@ -171,8 +171,8 @@ def coverage_range(spark: SparkSession, d: str) -> DataFrame:
     return summary.coverage_range(_master(spark, d))
 
 
-def provenance_columns(spark: SparkSession, d: str) -> DataFrame:
-    stamped = summary.provenance_columns(_monthly(spark, d), _release(spark, d))
+def provenance_columns(spark: SparkSession, d: str, release_id: int | None = None) -> DataFrame:
+    stamped = summary.provenance_columns(_monthly(spark, d), _release(spark, d, release_id))
     return stamped.select("date", "segment_label", *summary.PROVENANCE)
 
 
@@ -205,8 +205,8 @@ def latest_summed_destinations(spark: SparkSession, d: str) -> DataFrame:
     return reports.latest_summed_destinations(_monthly(spark, d))
 
 
-def passenger_trend(spark: SparkSession, d: str) -> DataFrame:
-    return reports.passenger_trend(_monthly(spark, d), DEFAULT_CONFIG.trend_segments)
+def passenger_trend(spark: SparkSession, d: str, segments: Sequence[str] = DEFAULT_CONFIG.trend_segments) -> DataFrame:
+    return reports.passenger_trend(_monthly(spark, d), segments)
 
 
 def latest_month_label(spark: SparkSession, d: str) -> DataFrame:
@@ -275,20 +275,20 @@ def alert_history_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, d: str) -> DataFrame:
-    master = _master(spark, d)
+    master = _route_months(spark, d)
     return summary.row_counts(master, mon.latest_alerts(mon.destination_monitor(master)))
 
 
 # Dashboard and static report -----------------------------------------------------------------------
 
 def latest_distinct_destinations(spark: SparkSession, d: str, segment: str = "Tous") -> DataFrame:
-    master = _master(spark, d)
+    master = _route_months(spark, d)
     return reports.latest_distinct_destinations(
         indicators.monthly_indicators(master), mon.destination_monitor(master), segment)
 
 
 def dashboard_kpis(spark: SparkSession, d: str, segment: str = "Tous") -> DataFrame:
-    master = _stored_master(spark, d)
+    master = _route_months(spark, d)
     monitor = mon.destination_monitor(master)
     return reports.dashboard_kpis(indicators.monthly_indicators(master), monitor, mon.latest_alerts(monitor), segment)
 
@@ -335,7 +335,7 @@ def trend_direction(spark: SparkSession, d: str) -> DataFrame:
 
 
 def overview_kpis(spark: SparkSession, d: str) -> DataFrame:
-    master = _stored_master(spark, d)
+    master = _route_months(spark, d)
     monthly = indicators.monthly_indicators(master)
     alerts = mon.latest_alerts(mon.destination_monitor(master))
     return reports.overview_kpis(summary.executive_summary(monthly, _release(spark, d)), monthly, alerts)
@@ -366,24 +366,24 @@ def archive_header_schema(spark: SparkSession, d: str) -> DataFrame:
     return archives.header_schema(tables.route_archives(spark, d))
 
 
-def archive_full_refresh(spark: SparkSession, d: str) -> DataFrame:
+def archive_full_refresh(spark: SparkSession, d: str, release_id: int | None = None) -> DataFrame:
     from routewatch.plans import refresh
     from routewatch.session import job_dir
     return refresh.archive_full_refresh(spark, tables.route_archives(spark, d), _releases(spark, d),
-                                        job_dir(spark, "monitor_tables"))
+                                        job_dir(spark, "monitor_tables", d), release_id)
 
 
 def dashboard_refresh(spark: SparkSession, d: str) -> DataFrame:
     from routewatch.plans import dashboard
     from routewatch.session import job_dir
-    return dashboard.dashboard_refresh(spark, job_dir(spark, "monitor_tables"),
+    return dashboard.dashboard_refresh(spark, job_dir(spark, "monitor_tables", d),
                                        tables.route_archives(spark, d), _releases(spark, d))
 
 
 def static_report(spark: SparkSession, d: str) -> DataFrame:
     from routewatch.plans import static_report as report
     from routewatch.session import job_dir
-    master = _stored_master(spark, d)
+    master = _route_months(spark, d)
     monthly = indicators.monthly_indicators(master)
     alerts = mon.latest_alerts(mon.destination_monitor(master))
     summ = summary.executive_summary(monthly, _release(spark, d))

@@ -1,11 +1,10 @@
 """ZIP archives of yearly ``;``-separated CSV members, opened on executors.
 
 The archive table (``path``, ``content``; a Parquet listing or a
-``binaryFile`` read) is spread over tasks by archive, sized from the
-archives' byte lengths so no task holds more than a bounded share of the
-compressed bytes.  Each task opens its archives with ``zipfile`` and cuts
-every data member, as it decompresses, into pieces of bounded size that
-end between records.  The pieces are shuffled and parsed by pyarrow's CSV
+``binaryFile`` read) is opened where it is read: archive bytes are not
+shuffled.  Each task opens its archives with ``zipfile`` and cuts every data
+member, as it decompresses, into pieces of bounded size that end between
+records.  The pieces are shuffled and parsed by pyarrow's CSV
 reader in separate tasks; members are aligned by header name, not
 position.  Mapping the missing-value tokens to NULL happens afterwards in
 the JVM.
@@ -19,7 +18,7 @@ from __future__ import annotations
 
 import csv
 import io
-import math
+import re
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -36,7 +35,6 @@ from routewatch.functions import null_if_missing
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DATA_SUFFIX = ".csv"
-TARGET_PARTITION_BYTES = 64 << 20
 CHUNK_BYTES = 8 << 20
 BOM = "\ufeff"
 
@@ -57,6 +55,14 @@ def header_fields(line: bytes) -> list[str]:
     return next(csv.reader([text], delimiter=";", quotechar='"'))
 
 
+def read_header(fh) -> list[str]:
+    """Column names of the first line that is not blank; the file is left behind that line."""
+    for line in iter(fh.readline, b""):
+        if cols := header_fields(line):
+            return cols
+    return []
+
+
 def _data_members(archive: zipfile.ZipFile, path: str) -> list[str]:
     names = sorted(n for n in archive.namelist() if is_data_member(n))
     if not names:
@@ -75,7 +81,7 @@ def _list_headers(batches):
             with zipfile.ZipFile(io.BytesIO(blobs[i].as_py())) as archive:
                 for name in _data_members(archive, path):
                     with archive.open(name) as fh:
-                        cols = header_fields(fh.readline())
+                        cols = read_header(fh)
                     out_path.append(path)
                     out_member.append(name)
                     out_cols.append(cols)
@@ -85,16 +91,25 @@ def _list_headers(batches):
             names=["archive_path", "source_file", "columns"])
 
 
+# A field in quotes opens only at a field's start; a quote elsewhere is plain text.
+_QUOTED = re.compile(rb'(?:(?<=[;\n\r])|\A)"(?:[^"]|"")*+(?:"|\Z)')
+
+
 def _record_cut(buf: bytes) -> int:
     """End (exclusive) of the last complete record in ``buf``, or 0.
 
-    A record ends at a line feed outside quotes: the number of quote
-    characters before it is even (a doubled ``""`` counts twice).
+    A record ends at a line feed outside a quoted field.  ``buf`` starts with
+    a record.
     """
-    cut = buf.rfind(b"\n")
-    while cut >= 0 and buf.count(b'"', 0, cut) % 2:
-        cut = buf.rfind(b"\n", 0, cut)
-    return cut + 1
+    gaps, start = [], 0
+    for quoted in _QUOTED.finditer(buf):
+        gaps.append((start, quoted.start()))
+        start = quoted.end()
+    gaps.append((start, len(buf)))
+    for first, last in reversed(gaps):
+        if (cut := buf.rfind(b"\n", first, last)) >= 0:
+            return cut + 1
+    return 0
 
 
 def _member_chunks(fh, chunk_bytes: int) -> Iterator[bytes]:
@@ -118,28 +133,26 @@ def _member_chunks(fh, chunk_bytes: int) -> Iterator[bytes]:
 CHUNK_SCHEMA = "archive_path string, source_file string, chunk long, columns array<string>, body binary"
 
 
-def _split_archives(chunk_bytes: int):
+def member_pieces(path: str, member: str, fh, chunk_bytes: int) -> Iterator:
+    """The records of one delimited file as rows of ``CHUNK_SCHEMA``, or nothing if it is blank."""
     import pyarrow as pa
 
-    schema = pa.schema([("archive_path", pa.string()), ("source_file", pa.string()), ("chunk", pa.int64()),
-                        ("columns", pa.list_(pa.string())), ("body", pa.binary())])
+    cols = read_header(fh)
+    for k, body in enumerate(_member_chunks(fh, chunk_bytes) if cols else ()):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([path]), pa.array([member]), pa.array([k], pa.int64()),
+             pa.array([cols], pa.list_(pa.string())), pa.array([body], pa.binary())],
+            ["archive_path", "source_file", "chunk", "columns", "body"])
+
 
+def _split_archives(chunk_bytes: int):
     def run(batches):
         for batch in batches:
-            paths = batch.column("archive_path").to_pylist()
-            blobs = batch.column("content")
-            for i, path in enumerate(paths):
-                with zipfile.ZipFile(io.BytesIO(blobs[i].as_py())) as archive:
+            for path, blob in zip(batch.column("archive_path").to_pylist(), batch.column("content")):
+                with zipfile.ZipFile(io.BytesIO(blob.as_py())) as archive:
                     for member in _data_members(archive, path):
                         with archive.open(member) as fh:
-                            cols = header_fields(fh.readline())
-                            if not cols:
-                                continue
-                            for k, body in enumerate(_member_chunks(fh, chunk_bytes)):
-                                yield pa.RecordBatch.from_arrays(
-                                    [pa.array([path]), pa.array([member]), pa.array([k], pa.int64()),
-                                     pa.array([cols], pa.list_(pa.string())), pa.array([body], pa.binary())],
-                                    schema=schema)
+                            yield from member_pieces(path, member, fh, chunk_bytes)
     return run
 
 
@@ -198,23 +211,27 @@ def _parse_chunks(columns: Sequence[str]):
     return run
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    """Archives as (archive_path, content), spread over tasks by compressed size."""
-    spark = archives.sparkSession
-    if archives.isStreaming:
-        total = 0
-    elif "length" in archives.columns:
-        total = archives.agg(F.sum("length")).first()[0] or 0
-    else:
-        total = 0
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(total / TARGET_PARTITION_BYTES), 1)
-    cols = archives.select(F.col("path").alias("archive_path"), "content")
-    return cols.repartition(parts, "archive_path")
+def _opened(archives: DataFrame) -> DataFrame:
+    """Archives as (archive_path, content); they are opened where they are read."""
+    return archives.select(F.col("path").alias("archive_path"), "content")
+
+
+def parse_pieces(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spread pieces of delimited files over tasks and parse them to text columns.
+
+    Adaptive execution sizes the partitions from the shuffled bytes and splits
+    large ones.  Streams, which it does not serve, are spread by key.
+    """
+    schema = ", ".join(f"`{c}` string" for c in ["archive_path", "source_file", *columns])
+    spread = (pieces.repartition("archive_path", "source_file", "chunk") if pieces.isStreaming
+              else pieces.hint("rebalance"))
+    parsed = spread.mapInArrow(_parse_chunks(columns), schema)
+    return parsed.select("archive_path", "source_file", *[null_if_missing(c).alias(c) for c in columns])
 
 
 def member_headers(archives: DataFrame) -> DataFrame:
     """One row per data member: archive path, member name and its header columns."""
-    return _spread(archives).mapInArrow(
+    return _opened(archives).mapInArrow(
         _list_headers, "archive_path string, source_file string, columns array<string>")
 
 
@@ -233,11 +250,15 @@ def union_columns(archives: DataFrame, required: Sequence[str] = C.REQUIRED_COLU
     Fails when a required column is absent from every member.  Only the
     distinct header names reach the driver.
     """
-    found = {r[0] for r in member_headers(archives)
-             .select(F.explode("columns").alias("c")).distinct().collect()}
+    return columns_of(member_headers(archives), required)
+
+
+def columns_of(headers: DataFrame, required: Sequence[str] = C.REQUIRED_COLUMNS) -> list[str]:
+    """Union of the names in the array column ``columns``, checked and ordered as above."""
+    found = {r[0] for r in headers.select(F.explode("columns").alias("c")).distinct().collect()}
     missing = [c for c in required if c not in found]
     if missing:
-        raise ValueError(f"no archive member provides required columns: {', '.join(missing)}")
+        raise ValueError(f"no data file provides required columns: {', '.join(missing)}")
     return [*required, *sorted(found - set(required))]
 
 
@@ -248,13 +269,8 @@ def scan_archives(archives: DataFrame, columns: Sequence[str] | None = None,
     ``columns`` fixes the output columns; by default they are the union of
     all member headers.  Empty fields and missing-value tokens become NULL.
     Each member is decompressed once and cut between records into pieces
-    of about ``chunk_bytes``; the pieces are shuffled by key and parsed by
-    separate tasks, so one large archive or member is spread over many
-    tasks (adaptive execution sizes the partitions from the shuffled bytes).
+    of about ``chunk_bytes``; only the pieces are shuffled, and parsed by
+    separate tasks, so one large archive or member is spread over many tasks.
     """
     cols = list(columns) if columns is not None else union_columns(archives)
-    schema = ", ".join(f"`{c}` string" for c in ["archive_path", "source_file", *cols])
-    chunks = _spread(archives).mapInArrow(_split_archives(chunk_bytes), CHUNK_SCHEMA)
-    spread = chunks.repartition("archive_path", "source_file", "chunk")
-    parsed = spread.mapInArrow(_parse_chunks(cols), schema)
-    return parsed.select("archive_path", "source_file", *[null_if_missing(c).alias(c) for c in cols])
+    return parse_pieces(_opened(archives).mapInArrow(_split_archives(chunk_bytes), CHUNK_SCHEMA), cols)

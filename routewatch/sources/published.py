@@ -14,6 +14,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 COMMITS = "_commits"
@@ -64,7 +65,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
     size (one row per month and segment, one month of routes).
     """
     if single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)
+    elif partition_by:
+        df = df.hint("rebalance", *partition_by)  # few files per folder, whatever the number of tasks
     if fmt == "csv":
         writer = csv_ready(df).write.mode("errorifexists").options(**CSV_OPTIONS)
         (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
@@ -100,7 +103,9 @@ def latest_run(spark: SparkSession, root: str, table: str) -> tuple[str, str] |
     path = f"{root.rstrip('/')}/{COMMITS}"
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     holding = commits.where(F.array_contains(F.split("tables", ","), table))
     row = holding.agg(F.max_by(F.struct("run_id", "format"), "committed_at").alias("r")).first()
@@ -109,9 +114,13 @@ def latest_run(spark: SparkSession, root: str, table: str) -> tuple[str, str] |
     return row["r"]["run_id"], row["r"]["format"]
 
 
-def read_table(spark: SparkSession, root: str, table: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """The latest committed copy of ``table``; CSV is read with the declared schema."""
-    found = latest_run(spark, root, table)
+def read_table(spark: SparkSession, root: str, table: str, schema: T.StructType | str | None = None,
+               run: tuple[str, str] | None = None) -> DataFrame:
+    """A committed copy of ``table``: of the given run (id, format), else the latest.
+
+    CSV is read with the declared schema.
+    """
+    found = run or latest_run(spark, root, table)
     if found is None:
         raise FileNotFoundError(f"no published {table} under {root}")
     run_id, fmt = found

@@ -1,85 +1,57 @@
-"""Loose yearly CSV files (``;``-separated, header line) read with Spark's CSV reader.
-
-One Spark CSV read over several files takes the first file's header and
-assigns every other file's fields by position, so files whose columns come
-in another order would be silently swapped.  Files are therefore grouped
-by their header, each group is read on its own (header by name), and the
-groups are stacked by column name with absent columns left NULL.  Each row
-carries its file's path relative to the root (``historique/1995.csv``).
-Only the file listing and one header line per file reach the driver; each
-header is one small read, which suits yearly files (dozens per dataset) but
-not millions of tiny files, for which the archive scan's single header pass
-over executors is the better route.
+"""Loose yearly ``;``-separated files, read with the parser of the archive members.
+
+Executors open the files, read every header in one job, and cut the files
+into pieces between records, so columns are aligned by name, quoted fields may
+hold line breaks, and a row with more fields than its header is an error.
+Each row carries its file's path relative to the root (``historique/1995.csv``).
 """
 
 from __future__ import annotations
 
+import io
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from routewatch import config as C
-from routewatch.functions import null_if_missing
+from routewatch.sources.archives import CHUNK_BYTES, CHUNK_SCHEMA, DATA_SUFFIX, columns_of, member_pieces, parse_pieces, read_header
 
-READ_OPTIONS = {
-    "sep": ";",
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def list_files(spark: SparkSession, root: str, suffix: str = ".csv") -> list[str]:
-    """Paths of the data files under ``root`` (names ending in ``suffix``, case-sensitive)."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-               .select("path").where(F.col("path").endswith(suffix)))
-    return sorted(r.path for r in listing.collect())
+def _relative(path_col, root: str):
+    plain = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
+    return F.regexp_replace(path_col, r"^.*?\Q/" + plain.strip("/") + r"\E/", "")
 
 
-def file_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names of one file's header line (byte-order mark dropped)."""
-    return tuple(spark.read.options(**READ_OPTIONS).csv(path).columns)
+def yearly_files(spark: SparkSession, root: str) -> DataFrame:
+    """Relative path and bytes of the data files under ``root`` (names ending in ``.csv``, case-sensitive)."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return found.where(F.endswith("path", F.lit(DATA_SUFFIX))).select(_relative(F.col("path"), root).alias("source_file"), "content")
 
 
-def _relative(path_col, root: str):
-    plain = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
-    return F.regexp_replace(path_col, r"^.*?\Q" + plain.rstrip("/") + r"\E/", "")
+def _headers(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        heads = [read_header(io.BytesIO(blob.as_py())) for blob in batch.column("content")]
+        yield pa.RecordBatch.from_arrays([pa.array(heads, pa.list_(pa.string()))], ["columns"])
+
+
+def _pieces(batches):
+    for batch in batches:
+        for name, blob in zip(batch.column("source_file").to_pylist(), batch.column("content")):
+            yield from member_pieces("", name, io.BytesIO(blob.as_py()), CHUNK_BYTES)
 
 
-def read_yearly_files(spark: SparkSession, root: str, columns: Sequence[str] | None = None,
-                      multiline: bool = False) -> DataFrame:
+def read_yearly_files(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows of every yearly file under ``root`` as text, aligned by header name.
 
     ``columns`` fixes the output columns (default: required ones, then the
     other header names sorted).  Empty fields and missing-value tokens are
-    NULL.  ``multiline`` allows quoted fields with line breaks, at the cost
-    of reading each file in one task.
+    NULL.  Without a file that has the required columns the read fails.
     """
-    paths = list_files(spark, root)
-    if not paths:
-        raise FileNotFoundError(f"no .csv file under {root}")
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        groups.setdefault(file_header(spark, p), []).append(p)
-    found = {c for header in groups for c in header}
-    if columns is None:
-        missing = [c for c in C.REQUIRED_COLUMNS if c not in found]
-        if missing:
-            raise ValueError(f"no file provides required columns: {', '.join(missing)}")
-        columns = [*C.REQUIRED_COLUMNS, *sorted(found - set(C.REQUIRED_COLUMNS))]
-    parts = []
-    for header, files in groups.items():
-        schema = ", ".join(f"`{c}` string" for c in header)
-        part = (spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
-                .schema(schema).csv(files)
-                .withColumn("source_file", _relative(F.col("_metadata.file_path"), root)))
-        parts.append(part)
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    out = [(null_if_missing(F.col(f"`{c}`")) if c in found else F.lit(None).cast("string")).alias(c) for c in columns]
-    return stacked.select("source_file", *out)
+    files = yearly_files(spark, root)
+    columns = list(columns or columns_of(files.mapInArrow(_headers, "columns array<string>")))
+    return parse_pieces(files.mapInArrow(_pieces, CHUNK_SCHEMA), columns).drop("archive_path")

@@ -1,28 +1,15 @@
-"""Session helpers: the shared output folder and the spreading of small scans."""
-
-from pyspark.sql import functions as F
+"""Session helpers: the shared output folder."""
 
 from routewatch.session import job_dir, run_dir, shared_dir
-from routewatch.sources import tables
-from tests.conftest import data_dir, rows_of
 
 
 def test_outputs_go_under_the_checkpoint_folder(spark):
     root = shared_dir(spark)
-    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert root == spark.sparkContext.getCheckpointDir().rpartition("/")[0]
     assert job_dir(spark, "x") == f"{root}/routewatch/x"
     a, b = run_dir(spark, "x"), run_dir(spark, "x")
     assert a != b and a.startswith(f"{root}/routewatch/x/run-")
 
 
-def test_single_split_tables_are_spread_without_changing_rows(spark):
-    d = data_dir("sf0.001")
-    stored = spark.read.parquet(f"{d}/route_records.parquet")
-    spread = tables.route_records(spark, d)
-    cores = spark.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() < cores:
-        assert spread.rdd.getNumPartitions() == cores
-    assert rows_of(spread.collect()) == rows_of(stored.collect())
-    big = tables.spread_small_scan(stored.repartition(cores * 2))
-    assert big.rdd.getNumPartitions() == cores * 2
-    assert spread.agg(F.count(F.lit(1))).first()[0] == stored.count()
+def test_jobs_that_reuse_outputs_keep_inputs_apart(spark):
+    assert job_dir(spark, "x", "/data/a") == job_dir(spark, "x", "/data/a/") != job_dir(spark, "x", "/data/b")

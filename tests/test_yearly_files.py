@@ -34,3 +34,13 @@ def test_missing_required_column(spark, scratch):
     write(scratch, "2024.csv", "ANMOIS;LSN_SEG\n202401;INTL\n")
     with pytest.raises(ValueError, match="LSN_PAX"):
         read_yearly_files(spark, scratch)
+
+
+def test_quoted_line_breaks_blank_first_lines_and_long_rows(spark, scratch):
+    head = "ANMOIS;LSN_SEG;LSN_1;LSN_2;LSN_2_CONT;LSN_PAX;LSN_PEQ;LSN_DRT;LSN_FRP"
+    write(scratch, "a/2024.csv", "\n\n" + head + ";NOTE\n202401;INTL;X;Y;Z;1;1;1;1;\"two\nlines\"\n202402;INTL;5\" pipe;Y;Z;1;1;1;1;b\n")
+    rows = read_yearly_files(spark, f"{scratch}/a").orderBy("ANMOIS").collect()
+    assert [(r.ANMOIS, r.LSN_1, r.NOTE) for r in rows] == [("202401", "X", "two\nlines"), ("202402", '5" pipe', "b")]
+    write(scratch, "b/2024.csv", head + "\n202401;INTL;X;Y;Z;1;1;1;1;extra\n")
+    with pytest.raises(Exception, match="10 fields"):
+        read_yearly_files(spark, f"{scratch}/b").collect()
