@@ -222,7 +222,7 @@ def train(docs: DataFrame, folder: str, order: int = 2) -> NgramModel:
     return model
 
 
-def _scored(model: NgramModel) -> Callable:
+def _scored(model: NgramModel, carry: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = Levels(model)
         for batch in blocks(batches, "text"):
@@ -237,11 +237,10 @@ def _scored(model: NgramModel) -> Callable:
                 inside = np.flatnonzero(context >= 0)
                 seen = levels.counts(level - 1, context[inside])
                 chance[inside] = share[inside] + PRIOR / (seen + PRIOR) * chance[inside]
-            kept = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in kept), pa.array(np.diff(bounds)), pa.array(sums(count > 0, bounds)),
+                [*(batch[c] for c in carry), pa.array(np.diff(bounds)), pa.array(sums(count > 0, bounds)),
                  pa.array(np.add.reduceat(base, bounds[:-1])), pa.array(np.add.reduceat(np.log10(chance), bounds[:-1]))],
-                [*kept, "n_tokens", "n_known", "base_score", "score"])
+                [*carry, "n_tokens", "n_known", "base_score", "score"])
     return run
 
 
@@ -252,5 +251,5 @@ def score(docs: DataFrame, model: NgramModel, carry: tuple[str, ...] = ("doc_id"
     scores its end mark alone.  Every input row gives one row.
     """
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
-    return docs.select(*carry, "text").mapInArrow(
-        _scored(model), f"{types}, n_tokens long, n_known long, base_score double, score double")
+    return docs.select(*dict.fromkeys([*carry, "text"])).mapInArrow(
+        _scored(model, list(carry)), f"{types}, n_tokens long, n_known long, base_score double, score double")

@@ -263,4 +263,4 @@ def find(docs: DataFrame, field: Field | None, carry: tuple[str, ...] = ("doc_id
 
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
     counts = ", ".join(f"n_{k} long" for k in KINDS)
-    return docs.select(*carry, "text").mapInArrow(run, f"{types}, {counts}, pattern_spans string, spans string")
+    return docs.select(*dict.fromkeys([*carry, "text"])).mapInArrow(run, f"{types}, {counts}, pattern_spans string, spans string")

@@ -139,7 +139,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, carry: tuple[str, ...] = ("d
     counts as empty.
     """
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
-    return docs.select(*carry, "text").mapInArrow(_encoded(vocabulary, list(carry)), f"{types}, ids array<int>")
+    return docs.select(*dict.fromkeys([*carry, "text"])).mapInArrow(_encoded(vocabulary, list(carry)), f"{types}, ids array<int>")
 
 
 def _decoded(vocabulary: Vocabulary):
