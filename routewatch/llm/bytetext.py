@@ -7,6 +7,8 @@ runs of bytes other than the ASCII white space 0x20 and 0x09-0x0D.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -130,3 +132,11 @@ class Memo:
         found = np.searchsorted(self.keys, keys)[inverse]
         length = self.length[found]
         return self.ids[ranges(self.at[found], length)], length
+
+
+def shared(name: str, make: Callable[[], object]) -> object:
+    """An object that successive tasks of one Python worker share; only the latest name is kept."""
+    home = sys.modules.setdefault("_routewatch_shared", types.ModuleType("_routewatch_shared"))
+    if getattr(home, "name", None) != name:
+        home.name, home.value = name, make()
+    return home.value

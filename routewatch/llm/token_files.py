@@ -10,6 +10,7 @@ never read.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -19,15 +20,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from routewatch.llm.bits import U, bundle, pack, unbundle, unpack
-from routewatch.llm.bytetext import SPACE, Memo, blocks, sums, text_bytes
+from routewatch.llm.bytetext import SPACE, Memo, blocks, shared, sums, text_bytes
 from routewatch.llm.storage import mapped, write_file
 
 BLOCK_IDS = 8192
 PACKED_SHARE = 0.95
-FILE_IDS = 16_000_000
+FILE_IDS = 4_000_000
+MEMO_PARTS = 1_500_000
 END_ID = 2
 # White space other than ASCII's that splits no word here: parts may only end behind a byte that cannot belong to it.
 WIDE_SPACE_LEADS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+LETTER = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+MARKS = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
 
 
 def pack_ids(ids: np.ndarray) -> dict[str, np.ndarray]:
@@ -67,7 +71,10 @@ def unpack_ids(code: dict[str, np.ndarray], first: int, last: int) -> np.ndarray
 
 
 def _parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds of parts that a byte-level tokenizer treats alone: each begins at white space behind a word."""
+    """Bounds of parts that a byte-level tokenizer treats alone.
+
+    A part begins at white space behind a word, or at a mark behind a letter.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     space = SPACE[data]
@@ -75,18 +82,47 @@ def _parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     start[1:] &= ~space[:-1]
     start[2:] &= ~WIDE_SPACE_LEADS[data[:-2]]
     start[3:] &= ~WIDE_SPACE_LEADS[data[:-3]]
+    start[1:] |= MARKS[data[1:]] & LETTER[data[:-1]]
     start[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(start)
     return starts, np.append(starts[1:], len(data))
 
 
+def encoder(tokenizer: str):
+    """A function from parts of texts to their ids, for a byte-level tokenizer.
+
+    Parts are encoded many at a time with a zero byte between them, which such a
+    tokenizer never joins to its neighbours.  Parts that their surroundings
+    could change (white space at the end, a leading apostrophe, a zero byte) are
+    encoded one by one.
+    """
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_str(tokenizer)
+    model.encode_special_tokens = True
+    one = lambda text: model.encode(text, add_special_tokens=False).ids
+    gap = one("\0")
+
+    def encode(parts: list[bytes]) -> list[list[int]]:
+        out: list[list[int]] = [[] for _ in parts]
+        plain = [n for n, p in enumerate(parts) if p[:1] != b"'" and b"\0" not in p and not p.decode()[-1].isspace()]
+        for n in set(range(len(parts))).difference(plain):
+            out[n] = one(parts[n].decode())
+        for first in range(0, len(plain), 1000):
+            group = plain[first:first + 1000]
+            ids = one(b"\0".join(parts[n] for n in group).decode())
+            at = 0
+            for n in group:
+                end = ids.index(gap[0], at) if n != group[-1] else len(ids)
+                out[n], at = ids[at:end], end + 1
+        return out
+    return encode
+
+
 def _written(tokenizer: str, folder: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True
-        memo = Memo(lambda texts: [e.ids for e in model.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)])
+        name = hashlib.sha256(tokenizer.encode()).hexdigest()
+        memo = shared(name, lambda: Memo(encoder(tokenizer), MEMO_PARTS))
         part, number = TaskContext.get().partitionId(), 0
         ids, length, docs, held = [], [], [], 0
 

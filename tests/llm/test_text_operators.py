@@ -194,3 +194,20 @@ def test_distant_tokens_agree():
     field.token[16, 3] = 1.0
     alone = personal_data.marginals(personal_data.graph(texts[:1]), field)
     assert personal_data.marginals(both, field)[0, 3] > alone[0, 3]
+
+
+def test_parts_encode_as_in_their_text():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as source:
+        text = source.read()
+    model, encode = Tokenizer.from_str(text), token_files.encoder(text)
+    rng = random.Random(9)
+    signs = ["the", "it", "'s", "'", " ", " ", "  ", "\n", "\t", ".", "!!", "é", "…", " ", "　", "\x1c", "\0", "12", "***", "ll", "▁"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(1, 14))) for _ in range(20_000)]
+    data, offsets = bytetext.text_bytes(pa.array(texts))
+    starts, ends = token_files._parts(data, offsets)
+    ids, length = bytetext.Memo(encode)(data, starts, ends)
+    found = np.split(ids, np.cumsum(bytetext.sums(length, np.searchsorted(starts, offsets)))[:-1])
+    wanted = model.encode_batch(texts, add_special_tokens=False)
+    assert [f.tolist() for f in found] == [w.ids for w in wanted]
