@@ -71,8 +71,10 @@ def _with_features(rows: DataFrame) -> DataFrame:
 def train(spark: SparkSession, unwanted: list[str] = UNWANTED, wanted: list[str] = WANTED,
           paths: tuple[str, ...] = PATHS) -> LogisticRegressionModel:
     """Fit the classifier to labelled hosts (without their domain endings), each under every path."""
-    rows = [(host, path, label) for label, hosts in ((1.0, unwanted), (0.0, wanted)) for host in hosts for path in paths]
-    table = spark.createDataFrame(rows, "host string, path string, label double").coalesce(1)
+    hosts = F.array(*(F.struct(F.lit(host).alias("host"), F.lit(label).alias("label"))
+                      for label, hosts in ((1.0, unwanted), (0.0, wanted)) for host in hosts))
+    table = (spark.range(0, 1, 1, 1).select(F.explode(hosts).alias("row"))
+             .select("row.*", F.explode(F.array(*map(F.lit, paths))).alias("path")))
     return LogisticRegression(featuresCol="__features", regParam=0.01, maxIter=50, rawPredictionCol="__raw",
                               probabilityCol="__probability", predictionCol="__prediction").fit(_with_features(table))
 
