@@ -1,11 +1,12 @@
 """Removal of passages that repeat across documents, by windows of three lines.
 
-A line is a row of the text, or one sentence where a row holds several, so a
-passage is found even where its rows were broken elsewhere.  Every three
-consecutive lines with a word are hashed.  A window found more than once stays
-where it occurs first, by document id and position; later occurrences are
-removed.  Windows overlap, so the positions they cover merge into whole
-passages of any length.
+A line is a row of the text, or one clause where a row holds several, so a
+passage is found even where its rows were broken elsewhere or its first and
+last sentences are incomplete.  Every three consecutive lines are hashed.  A
+window found more than once stays where it occurs first, by document id and
+position.  The positions that later occurrences cover merge into passages of
+any length, and passages of ``MIN_PASSAGE_CHARS`` or more are removed; shorter
+ones are turns of phrase that documents may share.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from routewatch.llm.bytetext import blocks
 from routewatch.llm.storage import row_key, stored
 
 WINDOW_LINES = 3
-MIN_WINDOW_CHARS = 60
-LINE = re.compile(r"[^\n.!?]*+(?:[.!?](?! )[^\n.!?]*+)*+(?:\n|[.!?] |$)")
+MIN_WINDOW_CHARS = 30
+MIN_PASSAGE_CHARS = 150
+LINE = re.compile(r"[^\n.!?,;:]*+(?:[.!?,;:](?! )[^\n.!?,;:]*+)*+(?:\n|[.!?,;:] |$)")
 
 
 def lines(text: str) -> list[str]:
@@ -60,14 +62,29 @@ def _window_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ["window", "doc_id", "key", "first", "last"])
 
 
+def passages(whole: list[str], covered: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """First and last line of each merged range that is long enough to be a passage."""
+    merged: list[list[int]] = []
+    for first, last in sorted(covered):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    for first, last in merged:
+        if sum(map(len, whole[first:last + 1])) >= MIN_PASSAGE_CHARS:
+            yield first, last
+
+
 @F.pandas_udf(StringType())
 def _without(text: pd.Series, covered: pd.Series) -> pd.Series:
-    """The texts without the lines in their covered ranges."""
+    """The texts without the passages in their covered ranges."""
     def kept(whole, ranges):
         if ranges is None:
             return whole
-        gone = {at for r in ranges for at in range(r["first"], r["last"] + 1)}
-        return "".join(line for at, line in enumerate(lines(whole)) if at not in gone)
+        parts = lines(whole)
+        for first, last in passages(parts, [(r["first"], r["last"]) for r in ranges]):
+            parts[first:last + 1] = [""] * (last + 1 - first)
+        return "".join(parts)
     return pd.Series([kept(t, r) for t, r in zip(text, covered)], dtype=object)
 
 

@@ -81,10 +81,20 @@ def test_repeated_passages_stay_once(spark, scratch):
     assert line_dedup.dedup_lines(docs.limit(0), f"{scratch}/none").count() == 0
 
 
+def test_passages_are_found_inside_cut_sentences_and_short_phrases_stay(spark, scratch):
+    rng = random.Random(16)
+    clauses = lambda n: [sentence(rng, 6).rstrip(".") for _ in range(n)]
+    shared, phrase = ", ".join(clauses(8)), "Once more, as ever, we thank all our readers."
+    texts = [f"{a}, {shared}, {b}. {phrase}" for a, b in (clauses(2), clauses(2))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs, scratch).collect()}
+    assert found == {0: texts[0], 1: texts[1].replace(f"{shared}, ", "")}
+
+
 def test_lines_join_to_the_text():
     rng = random.Random(6)
     for _ in range(2000):
-        text = "".join(rng.choices("ab.! ?\n", k=rng.randint(0, 30)))
+        text = "".join(rng.choices("ab.!, ;?\n", k=rng.randint(0, 30)))
         assert "".join(line_dedup.lines(text)) == text
 
 
