@@ -2,25 +2,26 @@
 
 Records are cleaned as they arrive and folded into route-month sums held in
 the streaming state store (checkpointed, so a restart resumes from the
-same sums).  After every micro-batch the complete set of sums is scored by
-the batch monitor (lags, moving mean, level, reason) and the latest alerts
-are published as a new committed run.  A late record for an earlier month
-therefore changes that month and everything that depends on it, exactly
-as a batch run over all records would; repeated records count each time.
-The state holds one row per route-month, bounded by the route catalogue
-and the months covered, not by the record volume.
+same sums).  A micro-batch stores the sums it changed, and the batch monitor
+(lags, moving mean, level, reason) scores the series they belong to anew; other
+series keep their stored scores.  The latest alerts are then published as a new
+committed run.  A late record for an earlier month therefore changes that month
+and everything that depends on it, exactly as a batch run over all records
+would; repeated records count each time.  The state holds one row per
+route-month, bounded by the route catalogue and the months covered, not by the
+record volume.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routewatch import config as C
 from routewatch.config import DEFAULT_CONFIG, MonitorConfig
 from routewatch.operators.cleaning import traffic_master
 from routewatch.operators.monitor import latest_alerts, score_route_sums
-from routewatch.sources.published import new_run_id, publish, read_table, table_run_path
+from routewatch.sources.published import new_run_id, publish, read_table, table_run_path, write_table
 
 ALERT_COLUMNS = (
     "date", "segment_label", "origin_zone", "destination", "destination_continent", "passengers",
@@ -44,20 +45,38 @@ def route_month_sums(records: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) ->
             .agg(F.sum("passengers").alias("passengers"), F.sum("direct_flights").alias("direct_flights")))
 
 
+def _stored_versions(spark: SparkSession, alerts_root: str, table: str) -> DataFrame:
+    """The rows that all micro-batches stored of ``table``, with the ``run`` that wrote them."""
+    return spark.read.parquet(f"{alerts_root.rstrip('/')}/{table}")
+
+
+def _series_sums(spark: SparkSession, alerts_root: str, run_id: str) -> DataFrame:
+    """Current sums of every route-month in the series that run ``run_id`` changed."""
+    stored = _stored_versions(spark, alerts_root, "route_month_sums")
+    touched = stored.where(F.col("run") == run_id).select(*C.SERIES_KEYS).distinct()
+    newest = F.max_by(F.struct("passengers", "direct_flights"), "run").alias("sums")
+    return (stored.join(touched, list(C.SERIES_KEYS), "left_semi")
+            .groupBy(*C.ROUTE_MONTH_KEYS).agg(newest).select(*C.ROUTE_MONTH_KEYS, "sums.*"))
+
+
 def start_latest_alerts(spark: SparkSession, records: DataFrame, alerts_root: str, checkpoint_dir: str,
                         available_now: bool = True, cfg: MonitorConfig = DEFAULT_CONFIG) -> StreamingQuery:
     """Start the stream; each micro-batch republishes the latest alerts under ``alerts_root``."""
+    series = Window.partitionBy(*C.SERIES_KEYS)
 
-    def publish_batch(sums: DataFrame, batch_id: int) -> None:
+    def publish_batch(changed: DataFrame, batch_id: int) -> None:
+        session = changed.sparkSession
         run_id = f"batch{batch_id:09d}-{new_run_id()}"
-        # The sums are read twice below (rows and latest month): store them once first.
-        stored_path = table_run_path(alerts_root, "_route_month_sums", run_id)
-        sums.write.mode("errorifexists").parquet(stored_path)
-        stored = sums.sparkSession.read.parquet(stored_path)
-        alerts = latest_alerts(score_route_sums(stored, cfg)).select(*ALERT_COLUMNS)
-        publish({"latest_alerts": alerts}, alerts_root, fmt="parquet", run_id=run_id)
-
-    writer = (route_month_sums(records, cfg).writeStream.outputMode("complete")
+        write_table(changed, table_run_path(alerts_root, "route_month_sums", run_id))
+        scored = score_route_sums(_series_sums(session, alerts_root, run_id), cfg)
+        # Alerts concern the last month alone, so a series is stored with the rows of its own last month.
+        last = scored.withColumn("last", F.max("date").over(series)).where("date = last").drop("last")
+        write_table(last, table_run_path(alerts_root, "series_last_month", run_id))
+        current = (_stored_versions(session, alerts_root, "series_last_month")
+                   .withColumn("newest", F.max("run").over(series)).where("run = newest"))
+        publish({"latest_alerts": latest_alerts(current).select(*ALERT_COLUMNS)}, alerts_root, fmt="parquet", run_id=run_id)
+
+    writer = (route_month_sums(records, cfg).writeStream.outputMode("update")
               .foreachBatch(publish_batch).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
