@@ -111,13 +111,12 @@ QUARANTINE_UNREADABLE = "unreadable_measure"
 
 def record_quarantine(raw: DataFrame) -> DataFrame:
     """Raw records the cleaning drops, or whose measure text is unreadable, with the first reason."""
-    seg = fill_missing("LSN_SEG")
-    origin, dest = fill_missing("LSN_1"), fill_missing("LSN_2")
-    unreadable = None
+    missing = fill_missing("LSN_SEG") == C.NOT_PROVIDED
+    total = fill_missing("LSN_1").startswith("_") | fill_missing("LSN_2").startswith("_")
+    dropped = missing | total
     for c in C.MEASURE_COLUMNS:
-        bad = null_if_missing(c).isNotNull() & parse_french_number(c).isNull()
-        unreadable = bad if unreadable is None else (unreadable | bad)
-    reason = (F.when(seg == C.NOT_PROVIDED, F.lit(QUARANTINE_MISSING_SEGMENT))
-              .when(origin.startswith("_") | dest.startswith("_"), F.lit(QUARANTINE_TOTAL_ROW))
-              .when(unreadable, F.lit(QUARANTINE_UNREADABLE)))
-    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+        dropped |= null_if_missing(c).isNotNull() & parse_french_number(c).isNull()
+    # Only the filter parses numbers: of the rows it keeps, those without another reason are unreadable.
+    reason = (F.when(missing, F.lit(QUARANTINE_MISSING_SEGMENT)).when(total, F.lit(QUARANTINE_TOTAL_ROW))
+              .otherwise(F.lit(QUARANTINE_UNREADABLE)))
+    return raw.where(dropped).withColumn("reason", reason)
