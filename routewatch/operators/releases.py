@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from routewatch import config as C
 from routewatch.config import DEFAULT_CONFIG, MonitorConfig
 from routewatch.functions import percent_deviation
 from routewatch.operators.cleaning import traffic_master
+from routewatch.operators.monitor import latest_date
 from routewatch.operators.summary import select_release
 from routewatch.sources.archives import scan_archives, union_columns
 
@@ -54,3 +56,24 @@ def release_revisions(archives: DataFrame, releases: DataFrame, release_id: int
             .withColumn("passenger_change_pct", percent_deviation("passengers", "previous_passengers"))
             .select("release_id", "previous_release_id", "year", "segment_label", "passengers",
                     "previous_passengers", "passenger_change_pct", "records", "previous_records"))
+
+
+def alert_revisions(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Alerts that differ between the monitors of two releases: raised, withdrawn or explained differently.
+
+    Months after the earlier of the two monitors' last months are left out, so
+    months new in a release raise nothing.  An empty monitor gives no rows.
+    """
+    keys = ["date", *C.ROUTE_GRAIN]
+    values = ("alert_level", "alert_reason", "passengers")
+    old = previous.select(*keys, F.struct(*values).alias("old"))
+    new = current.select(*keys, F.struct(*values).alias("new"))
+    shared = (F.col("date") <= latest_date(previous)) & (F.col("date") <= latest_date(current))
+    watched = (F.coalesce(F.col("old.alert_level") == C.LEVEL_WATCH, F.lit(False))
+               | F.coalesce(F.col("new.alert_level") == C.LEVEL_WATCH, F.lit(False)))
+    same = (F.col("old.alert_level").eqNullSafe(F.col("new.alert_level"))
+            & F.col("old.alert_reason").eqNullSafe(F.col("new.alert_reason")))
+    return old.join(new, keys, "full").where(shared & watched & ~same).select(
+        *keys, F.col("old.alert_level").alias("previous_level"), "new.alert_level",
+        F.col("old.alert_reason").alias("previous_reason"), "new.alert_reason",
+        F.col("old.passengers").alias("previous_passengers"), "new.passengers")

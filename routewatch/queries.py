@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routewatch.config import DEFAULT_CONFIG
+from routewatch.config import DEFAULT_CONFIG, REQUIRED_COLUMNS
 from routewatch.operators import audits, cleaning, indicators, monitor as mon, reports, summary
 from routewatch.sources import tables
 
@@ -427,3 +427,55 @@ def segment_share(spark: SparkSession, d: str) -> DataFrame:
 def watch_streaks(spark: SparkSession, d: str) -> DataFrame:
     """Latest alerts with how many consecutive rows each route has been under watch."""
     return mon.watch_streaks(_monitor(spark, d))
+
+
+def traffic_recovery(spark: SparkSession, d: str) -> DataFrame:
+    """Each route's deepest fall of yearly traffic, and when it regained its peak."""
+    from routewatch.operators import history
+    return history.traffic_recovery(_route_months(spark, d))
+
+
+def expected_traffic(spark: SparkSession, d: str) -> DataFrame:
+    """Each route's last twelve months against what earlier history lets expect."""
+    from routewatch.operators import history
+    return history.expected_traffic(_route_months(spark, d))
+
+
+def bi_star_schema(spark: SparkSession, d: str) -> DataFrame:
+    """Publish facts with month and route dimensions, and return them joined."""
+    from routewatch.plans import star_schema
+    from routewatch.session import job_dir
+    return star_schema.publish_star_schema(spark, _route_months(spark, d), job_dir(spark, "star_schema", d))
+
+
+def alert_revisions(spark: SparkSession, d: str, release_id: int | None = None) -> DataFrame:
+    """Past alerts that a release raised, withdrew or explained differently than the one before."""
+    from routewatch.operators import releases
+    from routewatch.plans.refresh import release_archives
+    from routewatch.session import run_dir
+    from routewatch.sources import archives
+    from routewatch.sources.published import write_table
+    release = summary.select_release(_releases(spark, d), release_id)
+    before = releases.previous_release(_releases(spark, d), release)
+    path, monitors = run_dir(spark, "alert_revisions"), []
+    for name, chosen in (("previous", before), ("current", release)):
+        raw = archives.scan_archives(release_archives(tables.release_deliveries(spark, d), chosen), REQUIRED_COLUMNS)
+        write_table(mon.destination_monitor(cleaning.traffic_master(mon.recent_records(raw))), f"{path}/{name}")
+        monitors.append(spark.read.parquet(f"{path}/{name}"))
+    return releases.alert_revisions(*monitors)
+
+
+def release_backfill(spark: SparkSession, d: str, keep: int = 1) -> DataFrame:
+    """Publish every delivered release in turn; the last ``keep`` runs stay."""
+    from routewatch.plans import releases
+    from routewatch.session import job_dir
+    return releases.release_backfill(spark, tables.release_deliveries(spark, d), _releases(spark, d),
+                                     job_dir(spark, "release_backfill", d), keep)
+
+
+def release_upgrade(spark: SparkSession, d: str, release_id: int | None = None) -> DataFrame:
+    """Bring the previous release's published tables to a new one; what changed per year."""
+    from routewatch.plans import releases
+    from routewatch.session import job_dir
+    return releases.release_upgrade(spark, tables.release_deliveries(spark, d), _releases(spark, d),
+                                    job_dir(spark, "release_upgrade", d), release_id)

@@ -5,19 +5,22 @@ A publication writes every table of a run into a fresh run folder
 ``<root>/_commits``.  Readers resolve each table to the latest committed
 run, so the published set changes in one step: a run that stops half way
 is never seen, and a rerun replaces the earlier outputs without deleting
-them.  Nothing is removed; old runs stay until an operator prunes them.
+them.  A run may take over partition folders of an earlier one: its commit then
+has the format ``WITH_PARTS``, and ``<root>/_parts/run=<id>`` lists the folders.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 COMMITS = "_commits"
+PARTS = "_parts"
+WITH_PARTS = "parquet with parts"
 _COMMIT_SCHEMA = "run_id string, committed_at timestamp, tables string, format string"
 
 # Options shared by the CSV writer and reader: quotes doubled, nothing trimmed.
@@ -98,6 +101,20 @@ def publish(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet",
     return run_id
 
 
+def write_parts(spark: SparkSession, root: str, run_id: str, folders: Mapping[str, list[str]]) -> None:
+    """Record which folders make up a run's tables, relative to each table's folder."""
+    rows = [(table, folder) for table, found in folders.items() for folder in found]
+    listed = spark.createDataFrame(rows, "table string, folder string")
+    listed.coalesce(1).write.json(table_run_path(root, PARTS, run_id))
+
+
+def remove_run(spark: SparkSession, root: str, run_id: str, tables: Iterable[str]) -> None:
+    """Remove the stored tables of a run; for jobs that replace a run they published themselves."""
+    for table in tables:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(table_run_path(root, table, run_id))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def latest_run(spark: SparkSession, root: str, table: str) -> tuple[str, str] | None:
     """(run id, format) of the latest commit holding ``table``, or None."""
     path = f"{root.rstrip('/')}/{COMMITS}"
@@ -129,8 +146,14 @@ def read_table(spark: SparkSession, root: str, table: str, schema: T.StructType
         if schema is None:
             raise ValueError("reading a published CSV needs its declared schema")
         return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-    reader = spark.read.option("basePath", path)
-    return (reader.schema(schema) if schema is not None else reader).parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    if fmt == WITH_PARTS:
+        parts = spark.read.schema("table string, folder string").json(table_run_path(root, PARTS, run_id))
+        folders = [r.folder for r in parts.where(F.col("table") == table).collect()]
+        if folders:
+            base = f"{root.rstrip('/')}/{table}"
+            return reader.option("basePath", base).parquet(*(f"{base}/{f}" for f in folders)).drop("run")
+    return reader.option("basePath", path).parquet(path)
 
 
 def has_tables(spark: SparkSession, root: str, tables: list[str]) -> bool:

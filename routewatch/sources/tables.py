@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 ROUTE_RECORDS = "route_records"
 ROUTE_ARCHIVES = "route_archives"
 ARCHIVE_RELEASES = "archive_releases"
+RELEASE_DELIVERIES = "release_deliveries"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,3 +31,8 @@ def route_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publications of the route files with their provenance."""
     return read_table(spark, data_dir, ARCHIVE_RELEASES)
+
+
+def release_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ZIP archives of successive releases, each of which delivers the whole history."""
+    return read_table(spark, data_dir, RELEASE_DELIVERIES)
