@@ -2,11 +2,14 @@
 
 A line is a row of the text, or one clause where a row holds several, so a
 passage is found even where its rows were broken elsewhere or its first and
-last sentences are incomplete.  Every three consecutive lines are hashed.  A
-window found more than once stays where it occurs first, by document id and
-position.  The positions that later occurrences cover merge into passages of
-any length, and passages of ``MIN_PASSAGE_CHARS`` or more are removed; shorter
-ones are turns of phrase that documents may share.
+last sentences are incomplete.  Every three consecutive lines are hashed, and
+so are every three consecutive whole rows.  A window found more than once stays
+where it occurs first, by document id and position.
+
+Later occurrences of whole rows (menus, footers, licence blocks) are removed at
+any length.  The positions that all later occurrences cover also merge into
+passages, and passages of ``MIN_PASSAGE_CHARS`` or more are removed; shorter
+ones inside rows are turns of phrase that documents may share.
 """
 
 from __future__ import annotations
@@ -35,44 +38,61 @@ def lines(text: str) -> list[str]:
     return LINE.findall(text)
 
 
-def windows(text: str) -> Iterator[tuple[int, int, int]]:
-    """Hash, first and last line number of every window that is not too short."""
-    solid = [(at, bare) for at, line in enumerate(lines(text)) if (bare := line.strip())]
-    for first in range(len(solid) - WINDOW_LINES + 1):
-        run = solid[first:first + WINDOW_LINES]
-        joined = "\n".join(bare for _, bare in run)
-        if len(joined) >= MIN_WINDOW_CHARS:
-            yield xxh64_intdigest(joined) - (1 << 63), run[0][0], run[-1][0]
+def rows(parts: list[str]) -> Iterator[tuple[str, int, int]]:
+    """Bare text, first and last line number of every row that is not blank."""
+    first = 0
+    for at, line in enumerate(parts):
+        if line.endswith("\n") or at == len(parts) - 1:
+            if bare := "".join(parts[first:at + 1]).strip():
+                yield bare, first, at
+            first = at + 1
+
+
+def windows(text: str) -> Iterator[tuple[int, int, int, bool]]:
+    """Hash, first and last line number of every window, and whether it is one of whole rows.
+
+    Windows of whole rows have any length and hashes of their own; the others are not too short.
+    """
+    parts = lines(text)
+    solid = [(bare, at, at) for at, line in enumerate(parts) if (bare := line.strip())]
+    for whole, units in ((False, solid), (True, list(rows(parts)))):
+        for first in range(len(units) - WINDOW_LINES + 1):
+            run = units[first:first + WINDOW_LINES]
+            joined = "\n".join(bare for bare, _, _ in run)
+            if whole or len(joined) >= MIN_WINDOW_CHARS:
+                yield xxh64_intdigest(joined, int(whole)) - (1 << 63), run[0][1], run[-1][2], whole
 
 
 def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, "text"):
-        found = np.fromiter((w for t in batch["text"].to_pylist() if t for w, _, _ in windows(t)), np.int64)
+        found = np.fromiter((w[0] for t in batch["text"].to_pylist() if t for w in windows(t)), np.int64)
         distinct, times = np.unique(found, return_counts=True)
         yield pa.RecordBatch.from_pydict({"window": distinct, "n": times})
 
 
 def _window_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, "text"):
-        found = [(w, row, a, b) for row, t in enumerate(batch["text"].to_pylist()) if t for w, a, b in windows(t)]
-        window, row, first, last = np.array(found, np.int64).reshape(-1, 4).T
+        found = [(row, *w) for row, t in enumerate(batch["text"].to_pylist()) if t for w in windows(t)]
+        row, window, first, last, whole = np.array(found, np.int64).reshape(-1, 5).T
         yield pa.RecordBatch.from_arrays(
             [pa.array(window), batch["doc_id"].take(pa.array(row)), batch["key"].take(pa.array(row)),
-             pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-            ["window", "doc_id", "key", "first", "last"])
-
-
-def passages(whole: list[str], covered: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """First and last line of each merged range that is long enough to be a passage."""
-    merged: list[list[int]] = []
-    for first, last in sorted(covered):
-        if merged and first <= merged[-1][1] + 1:
-            merged[-1][1] = max(merged[-1][1], last)
-        else:
-            merged.append([first, last])
-    for first, last in merged:
-        if sum(map(len, whole[first:last + 1])) >= MIN_PASSAGE_CHARS:
+             pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(whole.astype(bool))],
+            ["window", "doc_id", "key", "first", "last", "whole"])
+
+
+def passages(parts: list[str], covered: list[tuple[int, int, bool]]) -> Iterator[tuple[int, int]]:
+    """First and last line of each range to remove: merged ranges that are long enough, else the whole rows in them."""
+    merged: list[tuple[int, int, list[tuple[int, int]]]] = []
+    for first, last, whole in sorted(covered):
+        start, end, inside = merged.pop() if merged and first <= merged[-1][1] + 1 else (first, last, [])
+        merged.append((start, max(end, last), inside))
+        if whole:
+            inside.append((first, last))
+    for first, last, inside in merged:
+        if sum(map(len, parts[first:last + 1])) >= MIN_PASSAGE_CHARS:
             yield first, last
+        else:
+            yield from inside
 
 
 @F.pandas_udf(StringType())
@@ -82,7 +102,7 @@ def _without(text: pd.Series, covered: pd.Series) -> pd.Series:
         if ranges is None:
             return whole
         parts = lines(whole)
-        for first, last in passages(parts, [(r["first"], r["last"]) for r in ranges]):
+        for first, last in passages(parts, [(r["first"], r["last"], r["whole"]) for r in ranges]):
             parts[first:last + 1] = [""] * (last + 1 - first)
         return "".join(parts)
     return pd.Series([kept(t, r) for t, r in zip(text, covered)], dtype=object)
@@ -100,11 +120,12 @@ def dedup_lines(docs: DataFrame, folder: str) -> DataFrame:
     keyed = docs.select("doc_id", row_key().alias("key"), "text")
     repeated = (keyed.select("text").mapInArrow(_window_hashes, "window long, n long")
                 .groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window"))
-    places = keyed.mapInArrow(_window_places, "window long, doc_id long, key long, first int, last int")
+    places = keyed.mapInArrow(_window_places, "window long, doc_id long, key long, first int, last int, whole boolean")
     places = stored(places.join(repeated, "window", "left_semi"), f"{folder}/places")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "first")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "first", "last")
     first = places.groupBy("window").agg(F.min(place).alias("kept"))
-    covered = (places.join(first, "window").where(place != F.col("kept"))
-               .groupBy(F.col("key").alias("__key")).agg(F.collect_set(F.struct("first", "last")).alias("__covered")))
+    later = (F.col("key") != F.col("kept.key")) | (F.col("first") > F.col("kept.last"))  # an overlap would cut the first
+    covered = (places.join(first, "window").where(later)
+               .groupBy(F.col("key").alias("__key")).agg(F.collect_set(F.struct("first", "last", "whole")).alias("__covered")))
     columns = [F.col(f"`{c}`") if c != "text" else _without("text", "__covered").alias("text") for c in docs.columns]
     return docs.withColumn("__key", row_key()).join(covered, "__key", "left").select(*columns)

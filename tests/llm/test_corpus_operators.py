@@ -91,6 +91,14 @@ def test_passages_are_found_inside_cut_sentences_and_short_phrases_stay(spark, s
     assert found == {0: texts[0], 1: texts[1].replace(f"{shared}, ", "")}
 
 
+def test_short_whole_rows_stay_once(spark, scratch):
+    menu, footer = "Home\nNews, sport\nLog in\n", "\nTerms\nHelp\n(c) Us"
+    texts = [f"{menu}The first text.{footer}", f"{menu}Another one.{footer}", "a\nb\nc", "a\nb\nc", "0\n" * 5, "x\n0\n0\ny", "Home\nNews, sport\nmore"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in line_dedup.dedup_lines(docs, scratch).orderBy("doc_id").collect()]
+    assert found == [texts[0], "Another one.\n", texts[2], "", *texts[4:]]
+
+
 def test_lines_join_to_the_text():
     rng = random.Random(6)
     for _ in range(2000):
