@@ -3,7 +3,9 @@
 Texts are compared as lower-case words with single spaces.  An item of m
 characters may differ in ``m // CHARS_PER_ERROR`` edits.  It is split into one
 piece more than that, so every match within the budget holds at least one
-piece unchanged.  An Aho-Corasick automaton finds the pieces in whole texts,
+piece unchanged.  An exact match begins and ends at word borders; inside longer
+words it counts as one edit, so a short item without a budget does not match
+there.  An Aho-Corasick automaton finds the pieces in whole texts,
 and Myers' bit-parallel edit distance verifies the text around each hit.
 
 Items are searched in blocks of bounded size, each against all documents.
@@ -78,7 +80,7 @@ class Finder:
         seen = set()
         if not self.items:
             return best
-        text = plain(text)
+        text = f" {plain(text)} "
         for end, (size, places) in self.automaton.iter(text):
             for number, offset in places:
                 start = end + 1 - size - offset
@@ -88,7 +90,8 @@ class Finder:
                 item = self.items[number][1]
                 budget = len(item) // CHARS_PER_ERROR
                 part = text[max(0, start - budget):start + len(item) + budget]
-                edits = 0 if text.startswith(item, max(start, 0)) else distance(item, part)
+                exact = text.startswith(f" {item} ", max(start - 1, 0))
+                edits = 0 if exact else max(1, distance(item, part))
                 if edits <= budget:
                     best[number] = min(edits, best.get(number, edits))
         return best

@@ -136,6 +136,12 @@ def test_items_are_found_within_their_budget(spark, monkeypatch):
     assert decontaminate.contaminated(docs, table.limit(0)).count() == 0
 
 
+def test_exact_matches_end_at_word_borders():
+    finder = decontaminate.Finder([(1, "Yes"), (2, "the art of war and peace")])
+    found = [finder.matches(t) for t in ("Blue eyes", "eyes, yes!", "yes", "yesterday", "Bathe art of war and peaceful", "The art of war and peace.")]
+    assert found == [{}, {0: 0}, {0: 0}, {}, {1: 1}, {1: 0}]
+
+
 def test_archives_round_trip(spark, scratch):
     page = "<p>" + "payload " * 20
     html = [page, page, "short", "short", None, "", f"{page}\r\n\r\nWARC/1.1\r\n\r\n", "é" * 60 + "\r\n", page, "z" * 300_000]
