@@ -5,11 +5,13 @@ The random field labels the tokens that hold a digit or an ``@`` (no other
 token can be part of such data).  Neighbouring tokens share a potential, and
 so do distant tokens of one document that repeat each other or end in the
 same digits, which is how a number written in full once lets its shorter
-forms be found.  Loopy belief propagation gives each token's label
+forms be found.  Each occurrence is linked to the one before and to the first,
+so that distance does not grow with repeats.  Loopy belief propagation gives each token's label
 probabilities; sure labels outside the pattern spans become further spans.
 
 The field is fitted by pseudo-likelihood on a bounded sample of documents,
-with the pattern spans as labels.
+with the pattern spans as labels.  Tokens outside the spans that repeat a
+number inside one take its label; shorter repeats are left out of the fit.
 """
 
 from __future__ import annotations
@@ -93,6 +95,7 @@ def features(token: str) -> list[int]:
 
 FEATURES = 41
 LABELS = len(KINDS) + 1  # 0: no personal data
+CERTAIN = 1000.0
 
 
 @dataclass
@@ -109,6 +112,7 @@ class Graph:
 def graph(texts: list[str]) -> Graph:
     text, span, hot, near, far = [], [], [], [], []
     for number, whole in enumerate(texts):
+        first: dict[str, int] = {}
         last: dict[str, int] = {}
         for start, end in tokens(whole):
             at, token = len(span), whole[start:end]
@@ -117,7 +121,8 @@ def graph(texts: list[str]) -> Graph:
             digits = "".join(c for c in token if c in "0123456789")
             for key in {f"t{token.lower()}", f"d{digits[-7:]}" if len(digits) >= 7 else f"t{token.lower()}"}:
                 if key in last:
-                    far.append((last[key], at))
+                    far += [(other, at) for other in {first[key], last[key]}]
+                first.setdefault(key, at)
                 last[key] = at
             text.append(number)
             span.append((start, end))
@@ -137,11 +142,26 @@ class Field:
     far: np.ndarray
 
 
+def repeated_labels(g: Graph, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labels that also hold for repeats of labelled tokens, and which of them are known.
+
+    A repeat of seven digits or more is the same number.  Shorter repeats, such as an area code, may be anything.
+    """
+    carried = label.copy()
+    for _ in range(2):  # to the first occurrence, and from there to all
+        for source, target in (g.far.T, g.far.T[::-1]):
+            np.maximum.at(carried, target, carried[source])
+    carried = np.where(label > 0, label, carried)
+    return carried, (carried == label) | (g.features[:, :7].sum(axis=1) == 0)
+
+
 def fit(g: Graph, label: np.ndarray, steps: int = 300, rate: float = 0.1, decay: float = 1e-3) -> Field:
-    """Maximise each token's probability given the true labels around it (Adam steps)."""
+    """Maximise each token's probability given the known labels around it (Adam steps)."""
     values = [np.zeros((FEATURES, LABELS)), np.zeros((LABELS, LABELS)), np.zeros((LABELS, LABELS))]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-    truth = np.eye(LABELS)[label]
+    label, known = repeated_labels(g, label)
+    known = known[:, None]
+    truth = np.eye(LABELS)[label] * known
     before, after = np.zeros_like(truth), np.zeros_like(truth)
     before[g.near[:, 1]], after[g.near[:, 0]] = truth[g.near[:, 0]], truth[g.near[:, 1]]
     around = np.zeros_like(truth)
@@ -151,7 +171,7 @@ def fit(g: Graph, label: np.ndarray, steps: int = 300, rate: float = 0.1, decay:
         token, near, far = values
         score = g.features @ token + before @ near + after @ near.T + around @ far
         chance = np.exp(score - score.max(axis=1, keepdims=True))
-        error = (chance / chance.sum(axis=1, keepdims=True) - truth) / len(truth)
+        error = (chance / chance.sum(axis=1, keepdims=True) - truth) * known / len(truth)
         slopes = [g.features.T @ error, before.T @ error + error.T @ after, around.T @ error]
         slopes[2] = (slopes[2] + slopes[2].T) / 2
         for value, (first, second), slope in zip(values, moments, slopes):
@@ -164,9 +184,14 @@ def fit(g: Graph, label: np.ndarray, steps: int = 300, rate: float = 0.1, decay:
     return Field(*values)
 
 
-def marginals(g: Graph, field: Field) -> np.ndarray:
-    """Label probabilities of every token by loopy belief propagation with damped messages."""
+def marginals(g: Graph, field: Field, label: np.ndarray | None = None) -> np.ndarray:
+    """Label probabilities of every token by loopy belief propagation with damped messages.
+
+    Tokens with a label in ``label`` keep it, as in the fit.
+    """
     own = g.features @ field.token
+    if label is not None:
+        own = np.where((label > 0)[:, None], CERTAIN * np.eye(LABELS)[label], own)
     ends = np.concatenate([g.near, g.near[:, ::-1], g.far, g.far[:, ::-1]])
     tables = [np.broadcast_to(t, (len(e), LABELS, LABELS)) for t, e in
               ((field.near, g.near), (field.near.T, g.near), (field.far, g.far), (field.far.T, g.far))]
@@ -221,9 +246,10 @@ def further_spans(texts: list[str], spans: list[list[Span]], field: Field) -> li
     g = graph(texts)
     if not len(g.text):
         return out
-    chance = marginals(g, field)
+    given = token_labels(g, spans)
+    chance = marginals(g, field, given)
     label = chance.argmax(axis=1)
-    covered = token_labels(g, spans) > 0
+    covered = given > 0
     sure = np.flatnonzero((label > 0) & (chance.max(axis=1) >= MIN_PROBABILITY) & ~covered)
     before = -2
     for at in sure.tolist():

@@ -186,6 +186,27 @@ def test_personal_data_repeated_without_its_form(spark, odd_docs, no_docs):
     assert personal_data.train(no_docs) is None and personal_data.find(no_docs, None).count() == 0
 
 
+def test_bare_mentions_of_a_full_number_are_found(spark):
+    # Phone and part numbers made up for the test.
+    full, bare, part = (lambda n: f"+1 (201) 555-{n:04}"), (lambda n: f"555-{n:04}"), (lambda n: f"731-{n:04}")
+    texts = [text for n in range(100, 160) for text in (
+        f"call {full(n)} today or {full(n)} later", f"call {full(n + 200)} today, {bare(n + 200)} for short",
+        f"order part {part(n)} today, {part(n)} fits")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.find(docs, personal_data.train(docs), ("doc_id", "text")).collect():
+        start = row.text.find(", 555-") + 2
+        added = f",phone:{start}:{start + 8}" if start > 1 else ""
+        assert row.spans == row.pattern_spans + added
+
+
+def test_far_repeats_hear_from_the_full_form():
+    # A number made up for the test.
+    g = personal_data.graph(["+12015550123 " + "or 5550123 " * 40])
+    field = personal_data.Field(np.zeros((personal_data.FEATURES, personal_data.LABELS)), np.zeros((5, 5)), np.eye(5))
+    field.token[35, 4] = 3.0
+    assert personal_data.marginals(g, field)[-1, 4] > 0.25
+
+
 def test_distant_tokens_agree():
     texts = ["4111111111111111 is a card", "4111111111111111 far away"]
     both = personal_data.graph([" ".join(texts)])
