@@ -20,9 +20,9 @@ MIN_BLOCK_PROBABILITY = 0.5
 
 # Invented hosts for training: what a crawl for text should leave out, and what it should keep.
 UNWANTED = """
-casino casino-royal online-casino mega-casino-win poker-win win-cash big-win slots-win bets free-bets sports-bets best-bets
-adult adult-cams adult-x xxx-tube porn sex-chat cheap-pills pills cheap-meds viagra-pills free-pills
-spam spam-mail link-farm spam-farm content-farm ads ads-server track ads-track click-track ad-tracker
+casino casino-royal online-casino mega-casino-win poker-win win-cash big-win slots-win bets sports-bets best-bets
+adult adult-cams xxx-tube porn sex-chat pills cheap-meds viagra-pills free-pills
+spam spam-mail link-farm content-farm ads ads-server track click-track ad-tracker
 free-money cheap-loans crack-keygen warez free-downloads
 """.split()
 WANTED = """
