@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from routewatch.llm import decontaminate, line_dedup, ngram_model, personal_data, pieces, quality, simhash, token_files, url_filter, warc
+from routewatch.llm import (decontaminate, filter_audit, kernel_quality, line_dedup, ngram_model, personal_data, pieces,
+                            quality, simhash, spelling, token_files, url_filter, warc)
 from routewatch.llm.storage import stored
 from routewatch.session import run_dir
 
@@ -95,3 +96,28 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find(docs, personal_data.train(docs))
     return found.select("doc_id", *(f"n_{k}" for k in personal_data.KINDS),
                         F.sha2(F.col("pattern_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove, per language, order and step, with the labelled documents lost."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"),
+                              run_dir(spark, "filter_audit"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word of the documents with the more frequent spelling it is a variant of."""
+    return spelling.spelling_forms(spelling.vocabulary(table(spark, folder, "documents")), run_dir(spark, "spelling"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality of every document, learnt from the labels of four fifths of them.
+
+    The last fifth, by a checksum of the id, is held out from training.
+    """
+    def held(doc_id: str) -> Column:
+        return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+    measured = stored(kernel_quality.measure(table(spark, folder, "documents")), run_dir(spark, "document_statistics"))
+    model = kernel_quality.train(measured, table(spark, folder, "labels").where(~held("doc_id")))
+    return kernel_quality.quality_scores(measured, model).select(
+        "doc_id", held("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
