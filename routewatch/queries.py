@@ -479,3 +479,16 @@ def release_upgrade(spark: SparkSession, d: str, release_id: int | None = None)
     from routewatch.session import job_dir
     return releases.release_upgrade(spark, tables.release_deliveries(spark, d), _releases(spark, d),
                                     job_dir(spark, "release_upgrade", d), release_id)
+
+
+def period_destinations(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct destinations of every span of whole years, answered from stored monthly summaries."""
+    from routewatch.operators import period_destinations as periods
+    from routewatch.session import run_dir
+    return periods.period_destinations(spark, _master(spark, d), run_dir(spark, "period_destinations"))
+
+
+def usual_range_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Busy route-months that changed more than the route usually does."""
+    from routewatch.operators import usual_range
+    return usual_range.usual_range_alerts(_route_months(spark, d))
