@@ -492,3 +492,22 @@ def usual_range_alerts(spark: SparkSession, d: str) -> DataFrame:
     """Busy route-months that changed more than the route usually does."""
     from routewatch.operators import usual_range
     return usual_range.usual_range_alerts(_route_months(spark, d))
+
+
+def level_shifts(spark: SparkSession, d: str) -> DataFrame:
+    """Months in which a route's traffic moved to a lasting new level."""
+    from routewatch.operators import level_shifts as levels
+    return levels.level_shifts(_route_months(spark, d))
+
+
+def similar_destinations(spark: SparkSession, d: str) -> DataFrame:
+    """Pairs of destination names that differ by accents, spaces or one character."""
+    from routewatch.operators import similar_destinations as names
+    return names.similar_destinations(_master(spark, d))
+
+
+def traffic_vintages(spark: SparkSession, d: str) -> DataFrame:
+    """Every published version of each route's monthly traffic."""
+    from routewatch.plans import vintages
+    from routewatch.session import run_dir
+    return vintages.traffic_vintages(spark, tables.release_deliveries(spark, d), _releases(spark, d), run_dir(spark, "traffic_vintages"))
