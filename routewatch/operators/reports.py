@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from routewatch import config as C
 from routewatch.config import DEFAULT_CONFIG, MonitorConfig
 from routewatch.functions import abs_or_zero, alert_annotation, format_month, format_thousands, route_label, trend_direction
+from routewatch.operators.monitor import latest_date
 
 GRAIN = C.ROUTE_GRAIN
 ALERT_PROJECTION = (
@@ -94,6 +95,32 @@ def dashboard_kpis(monthly: DataFrame, monitor: DataFrame, alerts: DataFrame,
     return latest_totals(monthly, segment).withColumns({"destinations": dests.scalar(), "alerts": n_alerts.scalar()})
 
 
+def segment_kpis(monthly: DataFrame, monitor: DataFrame) -> DataFrame:
+    """The dashboard's figures for every segment and for all of them together (``Tous``).
+
+    Grouping sets count each month per segment and over all segments at once,
+    instead of one pass per choice of the user.
+    """
+    segment = F.coalesce("segment_label", F.lit(C.ALL_SEGMENTS)).alias("segment")  # NULL stands for all in a grouping set
+
+    def per_month(df: DataFrame, *figures: Column) -> DataFrame:
+        sets = [[F.col("date"), F.col("segment_label")], [F.col("date")]]
+        return df.groupingSets(sets, "date", "segment_label").agg(*figures).select("*", segment).drop("segment_label")
+
+    totals = per_month(monthly, F.sum("passengers").alias("passengers"), F.sum("direct_flights").alias("direct_flights"))
+    latest = totals.groupBy("segment").agg(F.max(F.struct("date", "passengers", "direct_flights")).alias("last"))
+    places = per_month(monitor, F.count_distinct("destination").alias("destinations"),
+                       F.count(F.when(F.col("alert_level") == C.LEVEL_WATCH, 1)).alias("alerts"))
+    # Destinations are those of the segment's own last month, alerts those of the last month of all.
+    of_all = F.max(F.when(F.col("date") == latest_date(monitor), F.col("alerts")))
+    seen = places.join(latest, "segment").groupBy("segment").agg(
+        F.max(F.when(F.col("date") == F.col("last.date"), F.col("destinations"))).alias("destinations"), of_all.alias("alerts"))
+    return latest.join(seen, "segment", "left").select(
+        "segment", F.col("last.date").alias("latest_month"), F.col("last.passengers").cast("long").alias("passengers"),
+        F.col("last.direct_flights").cast("long").alias("direct_flights"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("destinations", "alerts")))
+
+
 def passenger_trend(monthly: DataFrame, segments: Sequence[str] = DEFAULT_CONFIG.trend_segments) -> DataFrame:
     """Monthly passengers of the chosen segments (``Tous`` stands for all)."""
     rows = monthly if C.ALL_SEGMENTS in segments else monthly.where(F.col("segment_label").isin(*segments))
@@ -110,6 +137,16 @@ def top_destinations(monthly: DataFrame, monitor: DataFrame, segment: str = C.AL
         "position", "date", *GRAIN, "passengers", "passengers_yoy_pct")
 
 
+def monthly_top_destinations(monitor: DataFrame, cfg: MonitorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The busiest monitor rows of every month, all segments together.
+
+    Spark drops rows beyond the list's length in each task, before it gathers a month.
+    """
+    place = F.row_number().over(Window.partitionBy("date").orderBy(F.col("passengers").desc(), *grain_order()))
+    return monitor.withColumn("position", place).where(F.col("position") <= cfg.top_destinations).select(
+        "date", "position", *GRAIN, "passengers", "passengers_yoy_pct")
+
+
 def top_k_passengers(latest_rows: DataFrame, k: int = DEFAULT_CONFIG.top_destinations) -> DataFrame:
     """The k busiest rows of the monitor's last month, all segments together."""
     order = [F.col("passengers").desc(), *grain_order()]

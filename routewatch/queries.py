@@ -511,3 +511,14 @@ def traffic_vintages(spark: SparkSession, d: str) -> DataFrame:
     from routewatch.plans import vintages
     from routewatch.session import run_dir
     return vintages.traffic_vintages(spark, tables.release_deliveries(spark, d), _releases(spark, d), run_dir(spark, "traffic_vintages"))
+
+
+def segment_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """The dashboard's tiles for every segment and all together, in one pass."""
+    master = _route_months(spark, d)
+    return reports.segment_kpis(indicators.monthly_indicators(master), mon.destination_monitor(master))
+
+
+def monthly_top_destinations(spark: SparkSession, d: str) -> DataFrame:
+    """The fifteen busiest routes of every month."""
+    return reports.monthly_top_destinations(_monitor(spark, d))

@@ -1,8 +1,9 @@
 """Loose yearly ``;``-separated files, read with the parser of the archive members.
 
-Executors open the files, read every header in one job, and cut the files
-into pieces between records, so columns are aligned by name, quoted fields may
-hold line breaks, and a row with more fields than its header is an error.
+Spark lists the files; executors open them, read every header in one job, and
+stream the files into pieces cut between records.  No file is held whole, so its
+size does not matter.  Columns are aligned by name, quoted fields may hold line
+breaks, and a row with more fields than its header is an error.
 Each row carries its file's path relative to the root (``historique/1995.csv``).
 """
 
@@ -26,23 +27,38 @@ def _relative(path_col, root: str):
 
 
 def yearly_files(spark: SparkSession, root: str) -> DataFrame:
-    """Relative path and bytes of the data files under ``root`` (names ending in ``.csv``, case-sensitive)."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return found.where(F.endswith("path", F.lit(DATA_SUFFIX))).select(_relative(F.col("path"), root).alias("source_file"), "content")
+    """Path and relative path of the data files under ``root`` (names ending in ``.csv``, case-sensitive)."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path")
+    return found.where(F.endswith("path", F.lit(DATA_SUFFIX))).select("path", _relative(F.col("path"), root).alias("source_file"))
+
+
+def _opened(path: str):
+    """A file as a buffered stream, from the local or mounted disk or from a store that Arrow knows by its address."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        system, inner = fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    else:
+        system, inner = fs.FileSystem.from_uri(path)
+    return io.BufferedReader(system.open_input_stream(inner, compression=None), 1 << 20)
 
 
 def _headers(batches):
     import pyarrow as pa
 
     for batch in batches:
-        heads = [read_header(io.BytesIO(blob.as_py())) for blob in batch.column("content")]
+        heads = []
+        for path in batch.column("path").to_pylist():
+            with _opened(path) as fh:
+                heads.append(read_header(fh))
         yield pa.RecordBatch.from_arrays([pa.array(heads, pa.list_(pa.string()))], ["columns"])
 
 
 def _pieces(batches):
     for batch in batches:
-        for name, blob in zip(batch.column("source_file").to_pylist(), batch.column("content")):
-            yield from member_pieces("", name, io.BytesIO(blob.as_py()), CHUNK_BYTES)
+        for path, name in zip(batch.column("path").to_pylist(), batch.column("source_file").to_pylist()):
+            with _opened(path) as fh:
+                yield from member_pieces("", name, fh, CHUNK_BYTES)
 
 
 def read_yearly_files(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:

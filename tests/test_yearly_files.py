@@ -1,9 +1,11 @@
-"""Loose yearly CSV files read with Spark's CSV reader, aligned by header (files made up here)."""
+"""Loose yearly CSV files streamed from the executors and aligned by header (files made up here)."""
 
 import os
 
 import pytest
 
+from routewatch.sources import yearly_files
+from routewatch.sources.archives import CHUNK_SCHEMA
 from routewatch.sources.yearly_files import read_yearly_files
 from tests.conftest import rows_of
 
@@ -44,3 +46,15 @@ def test_quoted_line_breaks_blank_first_lines_and_long_rows(spark, scratch):
     write(scratch, "b/2024.csv", head + "\n202401;INTL;X;Y;Z;1;1;1;1;extra\n")
     with pytest.raises(Exception, match="10 fields"):
         read_yearly_files(spark, f"{scratch}/b").collect()
+
+
+def test_files_are_streamed_in_pieces(spark, scratch, monkeypatch):
+    monkeypatch.setattr(yearly_files, "CHUNK_BYTES", 4096)
+    lines = [f'{2000 + n % 20}01;INTL;X;"place\n{n}";Z;{n};1;1;1' for n in range(5000)]
+    write(scratch, "a b/2024.csv", HEAD + "\n" + "\n".join(lines) + "\n")
+    files = yearly_files.yearly_files(spark, scratch)
+    assert files.columns == ["path", "source_file"]  # no task gets the bytes of a file as one value
+    pieces = files.mapInArrow(yearly_files._pieces, CHUNK_SCHEMA).selectExpr("max(length(body)) as size", "count(*) as n").first()
+    assert pieces.size < 3 * 4096 and pieces.n > 20
+    rows = read_yearly_files(spark, scratch).select("source_file", "LSN_2", "LSN_PAX").collect()
+    assert sorted(tuple(r) for r in rows) == sorted(("a b/2024.csv", f"place\n{n}", str(n)) for n in range(5000))
