@@ -2,85 +2,120 @@
 
 A line is a row of the text, or one clause where a row holds several, so a
 passage is found even where its rows were broken elsewhere or its first and
-last sentences are incomplete.  Every three consecutive lines are hashed, and
-so are every three consecutive whole rows.  A window found more than once stays
-where it occurs first, by document id and position.
+last sentences are incomplete.  Long clauses are cut further, after words that a
+checksum picks, so copies are cut alike wherever they begin.  Every three
+consecutive lines are hashed, and so are every three consecutive whole rows.  A
+window found more than once stays where it occurs first, by document id and
+position.
 
 Later occurrences of whole rows (menus, footers, licence blocks) are removed at
 any length.  The positions that all later occurrences cover also merge into
-passages, and passages of ``MIN_PASSAGE_CHARS`` or more are removed; shorter
-ones inside rows are turns of phrase that documents may share.
+passages; short ones inside rows are turns of phrase that documents may share,
+and stay.  Both bounds on length are parameters, and 0 turns them off.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh64_intdigest
 
-from routewatch.llm.bytetext import blocks
-from routewatch.llm.storage import row_key, stored
+from routewatch.llm.bytetext import blocks, mixed
+from routewatch.llm.storage import free_name, row_key, stored
 
 WINDOW_LINES = 3
 MIN_WINDOW_CHARS = 30
 MIN_PASSAGE_CHARS = 150
+LONG_CLAUSE = 60
+CUT_EVERY = 8
+HOT_SHARE = 1000
+HOT_PARTS = 64
 LINE = re.compile(r"[^\n.!?,;:]*+(?:[.!?,;:](?! )[^\n.!?,;:]*+)*+(?:\n|[.!?,;:] |$)")
 
 
 def lines(text: str) -> list[str]:
     """The lines of a text with the characters that end them; joined they are the text."""
-    return LINE.findall(text)
-
-
-def rows(parts: list[str]) -> Iterator[tuple[str, int, int]]:
-    """Bare text, first and last line number of every row that is not blank."""
-    first = 0
-    for at, line in enumerate(parts):
-        if line.endswith("\n") or at == len(parts) - 1:
-            if bare := "".join(parts[first:at + 1]).strip():
-                yield bare, first, at
-            first = at + 1
-
-
-def windows(text: str) -> Iterator[tuple[int, int, int, bool]]:
-    """Hash, first and last line number of every window, and whether it is one of whole rows.
-
-    Windows of whole rows have any length and hashes of their own; the others are not too short.
+    found = []
+    for clause in LINE.findall(text):
+        if len(clause) <= LONG_CLAUSE:
+            found.append(clause)
+            continue
+        words = clause.split(" ")
+        start = 0
+        for at, word in enumerate(words[:-1], 1):
+            if crc32(word.encode()) % CUT_EVERY == 0:
+                found.append(" ".join(words[start:at]) + " ")
+                start = at
+        found.append(" ".join(words[start:]))
+    return found
+
+
+def windows(texts: list[str | None], min_chars: int = MIN_WINDOW_CHARS) -> tuple[np.ndarray, ...]:
+    """Every window of all texts: its text's number, hash, first and last line, and whether it is one of whole rows.
+
+    White space around lines does not count, and blank lines are passed over.
+    Windows of whole rows have any length and hashes of their own; the others
+    have at least ``min_chars`` characters.
     """
-    parts = lines(text)
-    solid = [(bare, at, at) for at, line in enumerate(parts) if (bare := line.strip())]
-    for whole, units in ((False, solid), (True, list(rows(parts)))):
-        for first in range(len(units) - WINDOW_LINES + 1):
-            run = units[first:first + WINDOW_LINES]
-            joined = "\n".join(bare for bare, _, _ in run)
-            if whole or len(joined) >= MIN_WINDOW_CHARS:
-                yield xxh64_intdigest(joined, int(whole)) - (1 << 63), run[0][1], run[-1][2], whole
-
-
-def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches, "text"):
-        found = np.fromiter((w[0] for t in batch["text"].to_pylist() if t for w in windows(t)), np.int64)
-        distinct, times = np.unique(found, return_counts=True)
-        yield pa.RecordBatch.from_pydict({"window": distinct, "n": times})
-
-
-def _window_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches, "text"):
-        found = [(row, *w) for row, t in enumerate(batch["text"].to_pylist()) if t for w in windows(t)]
-        row, window, first, last, whole = np.array(found, np.int64).reshape(-1, 5).T
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(window), batch["doc_id"].take(pa.array(row)), batch["key"].take(pa.array(row)),
-             pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(whole.astype(bool))],
-            ["window", "doc_id", "key", "first", "last", "whole"])
-
-
-def passages(parts: list[str], covered: list[tuple[int, int, bool]]) -> Iterator[tuple[int, int]]:
+    parts = [lines(t) if t else [] for t in texts]
+    count = np.fromiter(map(len, parts), np.int64, len(parts))
+    owner = np.repeat(np.arange(len(parts)), count)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    bare = [line.strip() for part in parts for line in part]
+    length = np.fromiter(map(len, bare), np.int64, len(bare))
+    code = np.fromiter(map(xxh64_intdigest, bare), np.uint64, len(bare))
+    row_end = np.fromiter((line[-1:] == "\n" for part in parts for line in part), bool, len(bare))
+    row_start = np.append(True, row_end[:-1])[:len(bare)] | (number == 0)
+
+    solid = np.flatnonzero(length)
+    found = [_runs_of_three(owner[solid], code[solid], length[solid], number[solid], number[solid], min_chars)]
+    row = (np.cumsum(row_start) - 1)[solid]
+    first = np.flatnonzero(np.diff(row, prepend=-1))
+    place = np.arange(len(solid)) - np.repeat(first, np.diff(np.append(first, len(solid))))
+    powers = np.cumprod(np.full(place.max(initial=0) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    whole = mixed(np.add.reduceat(code[solid] * powers[place], first)) if len(first) else np.zeros(0, np.uint64)
+    rows_from, rows_to = np.flatnonzero(row_start), np.append(np.flatnonzero(row_start)[1:], len(bare)) - 1
+    of = row[first]
+    found.append(_runs_of_three(owner[solid][first], whole, np.zeros(len(first), np.int64), number[rows_from][of], number[rows_to][of], 0))
+    kinds = np.repeat([False, True], [len(found[0][0]), len(found[1][0])])
+    return *(np.concatenate(both) for both in zip(*found)), kinds
+
+
+def _runs_of_three(owner, code, length, first, last, min_chars: int) -> tuple[np.ndarray, ...]:
+    """Owner, joint hash, first and last line of each three neighbouring units of one owner."""
+    chars = length[:-2] + length[1:-1] + length[2:] + 2
+    at = np.flatnonzero((owner[2:] == owner[:-2]) & (chars >= min_chars))
+    joint = mixed(mixed(code[at] * np.uint64(3) + code[at + 1]) * np.uint64(5) + code[at + 2])
+    return owner[at], joint.view(np.int64), first[at], last[at + 2]
+
+
+def _window_hashes(min_chars: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            distinct, times = np.unique(windows(batch["text"].to_pylist(), min_chars)[1], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"window": distinct, "n": times})
+    return run
+
+
+def _window_places(min_chars: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            owner, window, first, last, whole = windows(batch["text"].to_pylist(), min_chars)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(window), batch["doc_id"].take(pa.array(owner)), batch["key"].take(pa.array(owner)),
+                 pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(whole)],
+                ["window", "doc_id", "key", "first", "last", "whole"])
+    return run
+
+
+def passages(parts: list[str], covered: list[tuple[int, int, bool]], min_chars: int) -> Iterator[tuple[int, int]]:
     """First and last line of each range to remove: merged ranges that are long enough, else the whole rows in them."""
     merged: list[tuple[int, int, list[tuple[int, int]]]] = []
     for first, last, whole in sorted(covered):
@@ -89,26 +124,30 @@ def passages(parts: list[str], covered: list[tuple[int, int, bool]]) -> Iterator
         if whole:
             inside.append((first, last))
     for first, last, inside in merged:
-        if sum(map(len, parts[first:last + 1])) >= MIN_PASSAGE_CHARS:
+        if sum(map(len, parts[first:last + 1])) >= min_chars:
             yield first, last
         else:
             yield from inside
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, covered: pd.Series) -> pd.Series:
+def _without(text: str, covered: str, min_chars: int) -> Column:
     """The texts without the passages in their covered ranges."""
     def kept(whole, ranges):
         if ranges is None:
             return whole
         parts = lines(whole)
-        for first, last in passages(parts, [(r["first"], r["last"], r["whole"]) for r in ranges]):
+        for first, last in passages(parts, [(r["first"], r["last"], r["whole"]) for r in ranges], min_chars):
             parts[first:last + 1] = [""] * (last + 1 - first)
         return "".join(parts)
-    return pd.Series([kept(t, r) for t, r in zip(text, covered)], dtype=object)
+
+    @F.pandas_udf(StringType())
+    def shortened(texts: pd.Series, covers: pd.Series) -> pd.Series:
+        return pd.Series([kept(t, r) for t, r in zip(texts, covers)], dtype=object)
+    return shortened(text, covered)
 
 
-def dedup_lines(docs: DataFrame, folder: str) -> DataFrame:
+def dedup_lines(docs: DataFrame, folder: str, min_window_chars: int = MIN_WINDOW_CHARS,
+                min_passage_chars: int = MIN_PASSAGE_CHARS) -> DataFrame:
     """The documents without passages that occur earlier in the corpus.
 
     Every input row gives one row with its columns; ``text`` is shortened and
@@ -116,16 +155,30 @@ def dedup_lines(docs: DataFrame, folder: str) -> DataFrame:
     null.  Texts of fewer than three lines have no window and stay as they are.
     Rows that repeat both id and text count as one document: they are treated
     alike.  Intermediate tables go to ``folder``.
+
+    Windows inside rows count from ``min_window_chars`` characters on, and
+    passages made of them go from ``min_passage_chars`` on; 0 removes every
+    repeated window.
     """
     keyed = docs.select("doc_id", row_key().alias("key"), "text")
-    repeated = (keyed.select("text").mapInArrow(_window_hashes, "window long, n long")
-                .groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window"))
-    places = keyed.mapInArrow(_window_places, "window long, doc_id long, key long, first int, last int, whole boolean")
-    places = stored(places.join(repeated, "window", "left_semi"), f"{folder}/places")
+    counts = keyed.select("text").mapInArrow(_window_hashes(min_window_chars), "window long, n long")
+    repeated = stored(counts.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1"), f"{folder}/repeated")
+    # No more than HOT_SHARE windows can make up so large a share, so their table is small whatever the corpus.
+    hot = F.broadcast(repeated.where(F.col("n") * HOT_SHARE > repeated.agg(F.sum("n")).scalar()).select("window", F.lit(HOT_PARTS).alias("parts")))
+
+    def spread(one_per_window: DataFrame) -> DataFrame:
+        """A row for each part that the places of its window are dealt to."""
+        parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+        return one_per_window.join(hot, "window", "left").select(*one_per_window.columns, parts)
+
+    places = keyed.mapInArrow(_window_places(min_window_chars), "window long, doc_id long, key long, first int, last int, whole boolean")
+    dealt = places.join(hot, "window", "left").withColumn("part", F.pmod("key", F.coalesce("parts", F.lit(1))).cast("int")).drop("parts")
+    places = stored(dealt.join(spread(repeated.select("window")), ["window", "part"], "left_semi"), f"{folder}/places")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "first", "last")
     first = places.groupBy("window").agg(F.min(place).alias("kept"))
     later = (F.col("key") != F.col("kept.key")) | (F.col("first") > F.col("kept.last"))  # an overlap would cut the first
-    covered = (places.join(first, "window").where(later)
-               .groupBy(F.col("key").alias("__key")).agg(F.collect_set(F.struct("first", "last", "whole")).alias("__covered")))
-    columns = [F.col(f"`{c}`") if c != "text" else _without("text", "__covered").alias("text") for c in docs.columns]
-    return docs.withColumn("__key", row_key()).join(covered, "__key", "left").select(*columns)
+    key, covers = free_name(docs, "key"), free_name(docs, "covered")
+    covered = (places.join(spread(first), ["window", "part"]).where(later)
+               .groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("first", "last", "whole")).alias(covers)))
+    columns = [F.col(f"`{c}`") if c != "text" else _without("text", covers, min_passage_chars).alias("text") for c in docs.columns]
+    return docs.withColumn(key, row_key()).join(covered, key, "left").select(*columns)

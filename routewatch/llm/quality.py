@@ -47,12 +47,18 @@ class QualityModel:
 
 
 def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per n-gram family: the bucket of every n-gram, and the bounds of each text's n-grams."""
+    """Per n-gram family: the bucket of every n-gram, and the bounds of each text's n-grams.
+
+    Every word and every byte of a text ends one n-gram per family; those at the
+    start of a text are shorter, as no n-gram reaches into the text before it.
+    """
     low = LOWER[data]
     starts, ends = words(low, offsets)
     one = hashes(low, starts, ends)
     bounds = np.searchsorted(starts, offsets)
     pair = np.concatenate([one[:1], mixed(one[:-1] * np.uint64(3) + one[1:])])
+    first = bounds[:-1][np.diff(bounds) > 0]
+    pair[first] = one[first]
     shift = np.uint64(64 - BUCKET_BITS)
     for family, grams in enumerate((one, pair)):
         yield (grams >> shift).astype(np.int64) + (family << BUCKET_BITS), bounds
@@ -61,6 +67,9 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nd
         runs = packed.copy()
         for k in range(1, n):
             runs[k:] |= packed[:-k] << np.uint32(8 * k)
+            for place in range(k):  # bytes of the text before
+                at = offsets[:-1][np.diff(offsets) > place] + place
+                runs[at] &= ~np.uint32(0xFF << 8 * k)
         mixed_runs = (runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)
         yield mixed_runs.astype(np.int64) + (family << BUCKET_BITS), offsets
 
@@ -211,3 +220,9 @@ def quality_rules(docs: DataFrame, model: QualityModel | None, carry: tuple[str,
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (rows.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= MIN_PROBABILITY)))
+
+
+def good_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """The documents that the rules keep, with their columns, whatever these are called."""
+    plain = docs.toDF(*(c if c == "text" else f"column {n}" for n, c in enumerate(docs.columns)))
+    return quality_rules(plain, model, tuple(plain.columns)).where("kept").select(*(f"`{c}`" for c in plain.columns)).toDF(*docs.columns)

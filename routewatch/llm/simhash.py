@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from routewatch.llm.bytetext import blocks
 from routewatch.llm.graph import components
-from routewatch.llm.storage import row_key, stored
+from routewatch.llm.storage import free_name, row_key, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -174,9 +174,9 @@ def one_per_group(docs: DataFrame, folder: str, shingle_words: int = SHINGLE_WOR
     Rows without an id are kept only where their group has none with an id;
     of rows that repeat id and text one stays.  Columns stay as they are.
     """
-    found = near_duplicates(docs, folder, shingle_words, max_bits)
+    found, key = near_duplicates(docs, folder, shingle_words, max_bits), free_name(docs, "key")
     first = (found.groupBy("group_key")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
-             .select(F.col("first.key").alias("__key")))
-    return (docs.withColumn("__key", row_key()).join(first, "__key", "left_semi")
-            .dropDuplicates(["__key"]).select(*(f"`{c}`" for c in docs.columns)))
+             .select(F.col("first.key").alias(key)))
+    return (docs.withColumn(key, row_key()).join(first, key, "left_semi")
+            .dropDuplicates([key]).select(*(f"`{c}`" for c in docs.columns)))

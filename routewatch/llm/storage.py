@@ -54,3 +54,11 @@ def row_key(key: str = "doc_id", text: str = "text") -> Column:
     rows that repeat both share it.
     """
     return F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit("\x00")), F.col(text))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -99,6 +99,40 @@ def test_short_whole_rows_stay_once(spark, scratch):
     assert found == [texts[0], "Another one.\n", texts[2], "", *texts[4:]]
 
 
+def plain_dedup(texts):
+    """Every later occurrence of three equal lines or rows removed, found by comparing the strings themselves."""
+    first, covered = {}, [set() for _ in texts]
+    for n, text in enumerate(texts):
+        parts, row, rows = line_dedup.lines(text), [], []
+        for at, line in enumerate(parts):
+            row.append(at)
+            if line.endswith("\n") or at == len(parts) - 1:
+                rows.append(row)
+                row = []
+        solid = [[at] for at, line in enumerate(parts) if line.strip()]
+        rows = [r for r in rows if any(parts[at].strip() for at in r)]
+        for units in (solid, rows):
+            for run in zip(units, units[1:], units[2:]):
+                name = (units is rows, *(tuple(parts[at].strip() for at in unit if parts[at].strip()) for unit in run))
+                places = set(range(run[0][0], run[-1][-1] + 1))
+                kept = first.setdefault(name, (n, places))
+                if kept[0] != n or min(places) > max(kept[1]):
+                    covered[n] |= places
+    return ["".join(line for at, line in enumerate(line_dedup.lines(t)) if at not in covered[n]) for n, t in enumerate(texts)]
+
+
+@pytest.mark.parametrize("hot_share", [1000, 10**9])  # with the second, every window's places are dealt to several tasks
+def test_line_dedup_matches_brute_force(spark, scratch, monkeypatch, hot_share):
+    monkeypatch.setattr(line_dedup, "HOT_SHARE", hot_share)
+    rng = random.Random(7)
+    pool = ["a, ", "b. ", "b.\n", "c\n", "\n", " ", "long words without any mark " * 4, "d\n", "é: ", "no end"]
+    texts = ["".join(rng.choices(pool, k=rng.randint(0, 14))) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = line_dedup.dedup_lines(docs, scratch, min_window_chars=0, min_passage_chars=0).orderBy("doc_id").collect()
+    assert [r.text for r in found] == plain_dedup(texts)
+    assert sum(r.text != t for r, t in zip(found, texts)) > 50
+
+
 def test_lines_join_to_the_text():
     rng = random.Random(6)
     for _ in range(2000):

@@ -60,6 +60,23 @@ def test_successor_search(count, top):
     assert (equal == np.isin(asked, keys)).all()
 
 
+def test_quality_features_do_not_depend_on_the_batch():
+    weights = np.random.default_rng(1).normal(size=quality.FAMILIES << quality.BUCKET_BITS)
+    score = lambda texts: quality.scores(*bytetext.text_bytes(pa.array(texts)), weights)
+    texts = [t for t in ODD if t is not None] + ["ab", "a", "", "Some words here", "a"]
+    alone = [score([t])[0] for t in texts]
+    assert np.allclose(score(texts), alone) and np.allclose(score(texts[::-1])[::-1], alone)
+
+
+def test_good_documents_keep_columns_of_any_name(spark):
+    text = " ".join(f"word{n}" for n in range(80))
+    columns = "n_words string, kept boolean, text string, quality_probability long, __key string, `a b` int"
+    rows = [("x", False, text, 7, "k", 1), ("y", None, "short", None, None, None), ("x", False, text, 7, "k", 1)]
+    found = quality.good_documents(spark.createDataFrame(rows, columns), None)
+    assert [tuple(r) for r in found.collect()] == [rows[0]] * 2
+    assert found.columns == ["n_words", "kept", "text", "quality_probability", "__key", "a b"]
+
+
 def test_quality_classifier_on_held_out_rows(spark):
     rows = good_and_bad(300)
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
