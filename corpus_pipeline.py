@@ -21,29 +21,38 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules and the trained classifier."""
-    model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    judged = quality.quality_rules(docs, model, carry=tuple(docs.columns))
-    return judged.where("kept").select(*docs.columns)
+    """Documents that pass the quality rules and the trained classifier.
+
+    Null and empty texts fail; repeated rows are judged alike, each by itself.
+    """
+    return quality.good_documents(docs, quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds."""
+    """Documents without passages that an earlier one holds.
+
+    No row goes, but a text may become empty; null texts stay null, and
+    repeated rows are shortened alike.
+    """
     return with_length(line_dedup.dedup_lines(docs, run_dir(spark, "line_dedup")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group.
+
+    Texts without a word, null ones too, form such groups like any other; of
+    repeated rows one stays.
+    """
     return simhash.one_per_group(docs, run_dir(spark, "simhash"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
+    """Documents that hold no item of the benchmark; null and empty texts hold none and stay."""
     return decontaminate.without_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The vocabulary pieces of each document, with its id, language and source."""
+    """The vocabulary pieces of each row, with its id, language and source; null and empty texts have none."""
     vocabulary = pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.encode(docs, vocabulary, tuple(c for c in ("doc_id", "lang", "source") if c in docs.columns))
 
