@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from routewatch.llm.storage import row_key, stored
 
+PART_ROWS = 1000
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -36,15 +37,19 @@ def later_copies(docs: DataFrame, folder: str) -> DataFrame:
 
     Only texts whose hash occurs under two ids are shuffled.  The smallest id
     stands for all copies of a text, so a row meets one other row, however many
-    copies there are.  Texts must not be null; rows without an id are no copies.
+    copies there are, and copies are dealt to parts of about ``PART_ROWS``.
+    Texts must not be null; rows without an id are no copies.
     """
     hashed = docs.withColumn("hash", F.xxhash64("text"))
-    several = (hashed.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-               .where("low < high").select("hash"))
+    several = (hashed.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                          F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+               .where("low < high").select("hash", "parts"))
     several = stored(several, f"{folder}/repeated-hashes")
-    again = hashed.join(several, "hash", "left_semi")
-    first = again.groupBy("hash", "text").agg(F.min("doc_id").alias("doc_id"))
+    again = hashed.join(several, "hash").withColumn("part_number", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    first = (again.groupBy("hash", "text", "parts").agg(F.min("doc_id").alias("doc_id"))
+             .withColumn("part_number", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     earlier = ((F.col("one.hash") == F.col("other.hash")) & (F.col("one.text") == F.col("other.text"))
+               & (F.col("one.part_number") == F.col("other.part_number"))
                & (F.col("other.doc_id") < F.col("one.doc_id")))
     return again.alias("one").join(first.alias("other"), earlier, "left_semi")
 

@@ -74,7 +74,9 @@ def near_words(words: DataFrame, folder: str) -> DataFrame:
     has such a word.  ``words`` holds ``word`` and ``n``, each word once.
     """
     coded = stored(words.select("word", "n", reduced(F.col("word")).alias("code")), f"{folder}/codes")
-    codes = coded.select("code").distinct()
+    # Codes are few bytes but have large neighbourhoods, so their number of tasks must not follow their size.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    codes = coded.select("code").repartition(tasks, "code").distinct()
     close = (codes.select("code", F.explode(neighbourhood(F.col("code"))).alias("near_code"))
              .join(codes.withColumnRenamed("code", "near_code"), "near_code", "left_semi"))
     other = coded.select(*(F.col(c).alias(f"near_{c}") for c in coded.columns)).withColumnRenamed("near_word", "near")

@@ -52,7 +52,9 @@ def plain_audit(texts, labels):
     return {k: (*v, work[k[0], k[1][k[2] - 1]]) for k, v in found.items()}
 
 
-def test_filter_audit_matches_running_every_order(spark, scratch):
+@pytest.mark.parametrize("part_rows", [1000, 2])
+def test_filter_audit_matches_running_every_order(spark, scratch, monkeypatch, part_rows):
+    monkeypatch.setattr(filter_audit, "PART_ROWS", part_rows)
     rng = random.Random(4)
     pool = [None, "", " \n", "AB", "a b*", "x" * 30_000, "the same " * 150]
     for _ in range(14):
