@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
+from operator import methodcaller
 from zlib import crc32
 
 import numpy as np
@@ -33,27 +35,40 @@ from routewatch.llm.storage import free_name, row_key, stored
 WINDOW_LINES = 3
 MIN_WINDOW_CHARS = 30
 MIN_PASSAGE_CHARS = 150
-LONG_CLAUSE = 60
+LONG_CLAUSE = 80
 CUT_EVERY = 8
+REMEMBERED_WORDS = 200_000
 HOT_SHARE = 1000
 HOT_PARTS = 64
+LOW = 0xFFFFFFFF
 LINE = re.compile(r"[^\n.!?,;:]*+(?:[.!?,;:](?! )[^\n.!?,;:]*+)*+(?:\n|[.!?,;:] |$)")
 
 
+class _Cuts(dict):
+    """Whether a clause is cut after a word; the words met last are remembered."""
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = cut = crc32(word.encode()) % CUT_EVERY == 0
+        return cut
+
+
+CUTS = _Cuts()
+
+
 def lines(text: str) -> list[str]:
     """The lines of a text with the characters that end them; joined they are the text."""
     found = []
     for clause in LINE.findall(text):
-        if len(clause) <= LONG_CLAUSE:
-            found.append(clause)
-            continue
-        words = clause.split(" ")
-        start = 0
-        for at, word in enumerate(words[:-1], 1):
-            if crc32(word.encode()) % CUT_EVERY == 0:
+        if len(clause) > LONG_CLAUSE:
+            words, start = clause.split(" "), 0
+            last = len(words)
+            for at in [at for at, word in enumerate(words, 1) if CUTS[word] and at < last]:
                 found.append(" ".join(words[start:at]) + " ")
                 start = at
-        found.append(" ".join(words[start:]))
+            clause = " ".join(words[start:]) if start else clause
+        found.append(clause)
     return found
 
 
@@ -68,10 +83,11 @@ def windows(texts: list[str | None], min_chars: int = MIN_WINDOW_CHARS) -> tuple
     count = np.fromiter(map(len, parts), np.int64, len(parts))
     owner = np.repeat(np.arange(len(parts)), count)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    bare = [line.strip() for part in parts for line in part]
+    full = list(chain.from_iterable(parts))
+    bare = list(map(str.strip, full))
     length = np.fromiter(map(len, bare), np.int64, len(bare))
     code = np.fromiter(map(xxh64_intdigest, bare), np.uint64, len(bare))
-    row_end = np.fromiter((line[-1:] == "\n" for part in parts for line in part), bool, len(bare))
+    row_end = np.fromiter(map(methodcaller("endswith", "\n"), full), bool, len(bare))
     row_start = np.append(True, row_end[:-1])[:len(bare)] | (number == 0)
 
     solid = np.flatnonzero(length)
@@ -108,10 +124,10 @@ def _window_places(min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             owner, window, first, last, whole = windows(batch["text"].to_pylist(), min_chars)
+            span = first << 32 | last << 1 | whole  # one number, which sorts like the three
             yield pa.RecordBatch.from_arrays(
-                [pa.array(window), batch["doc_id"].take(pa.array(owner)), batch["key"].take(pa.array(owner)),
-                 pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(whole)],
-                ["window", "doc_id", "key", "first", "last", "whole"])
+                [pa.array(window), batch["doc_id"].take(pa.array(owner)), batch["key"].take(pa.array(owner)), pa.array(span)],
+                ["window", "doc_id", "key", "span"])
     return run
 
 
@@ -132,11 +148,11 @@ def passages(parts: list[str], covered: list[tuple[int, int, bool]], min_chars:
 
 def _without(text: str, covered: str, min_chars: int) -> Column:
     """The texts without the passages in their covered ranges."""
-    def kept(whole, ranges):
-        if ranges is None:
+    def kept(whole, spans):
+        if spans is None:
             return whole
         parts = lines(whole)
-        for first, last in passages(parts, [(r["first"], r["last"], r["whole"]) for r in ranges], min_chars):
+        for first, last in passages(parts, [(s >> 32, (s & LOW) >> 1, bool(s & 1)) for s in map(int, spans)], min_chars):
             parts[first:last + 1] = [""] * (last + 1 - first)
         return "".join(parts)
 
@@ -171,14 +187,15 @@ def dedup_lines(docs: DataFrame, folder: str, min_window_chars: int = MIN_WINDOW
         parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
         return one_per_window.join(hot, "window", "left").select(*one_per_window.columns, parts)
 
-    places = keyed.mapInArrow(_window_places(min_window_chars), "window long, doc_id long, key long, first int, last int, whole boolean")
+    places = keyed.mapInArrow(_window_places(min_window_chars), "window long, doc_id long, key long, span long")
     dealt = places.join(hot, "window", "left").withColumn("part", F.pmod("key", F.coalesce("parts", F.lit(1))).cast("int")).drop("parts")
     places = stored(dealt.join(spread(repeated.select("window")), ["window", "part"], "left_semi"), f"{folder}/places")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "first", "last")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "span")
     first = places.groupBy("window").agg(F.min(place).alias("kept"))
-    later = (F.col("key") != F.col("kept.key")) | (F.col("first") > F.col("kept.last"))  # an overlap would cut the first
+    kept_last = F.shiftright(F.col("kept.span").bitwiseAND(LOW), 1)
+    later = (F.col("key") != F.col("kept.key")) | (F.shiftright("span", 32) > kept_last)  # an overlap would cut the first
     key, covers = free_name(docs, "key"), free_name(docs, "covered")
     covered = (places.join(spread(first), ["window", "part"]).where(later)
-               .groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("first", "last", "whole")).alias(covers)))
+               .groupBy(F.col("key").alias(key)).agg(F.collect_set("span").alias(covers)))
     columns = [F.col(f"`{c}`") if c != "text" else _without("text", covers, min_passage_chars).alias("text") for c in docs.columns]
     return docs.withColumn(key, row_key()).join(covered, key, "left").select(*columns)
