@@ -2,8 +2,8 @@
 
 A line is a row of the text, or one clause where a row holds several, so a
 passage is found even where its rows were broken elsewhere or its first and
-last sentences are incomplete.  Long clauses are cut further, after words that a
-checksum picks, so copies are cut alike wherever they begin.  Every three
+last sentences are incomplete.  Long clauses are cut further, at places that the
+next word alone decides, so copies are cut alike wherever they begin.  Every three
 consecutive lines are hashed, and so are every three consecutive whole rows.  A
 window found more than once stays where it occurs first, by document id and
 position.
@@ -20,7 +20,6 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 from operator import methodcaller
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -36,25 +35,12 @@ WINDOW_LINES = 3
 MIN_WINDOW_CHARS = 30
 MIN_PASSAGE_CHARS = 150
 LONG_CLAUSE = 80
-CUT_EVERY = 8
-REMEMBERED_WORDS = 200_000
 HOT_SHARE = 1000
 HOT_PARTS = 64
 LOW = 0xFFFFFFFF
 LINE = re.compile(r"[^\n.!?,;:]*+(?:[.!?,;:](?! )[^\n.!?,;:]*+)*+(?:\n|[.!?,;:] |$)")
-
-
-class _Cuts(dict):
-    """Whether a clause is cut after a word; the words met last are remembered."""
-
-    def __missing__(self, word: str) -> bool:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = cut = crc32(word.encode()) % CUT_EVERY == 0
-        return cut
-
-
-CUTS = _Cuts()
+# A long clause is cut before each word whose first character has a code divisible by 7, in English about one in six.
+CUT = re.compile(" [" + re.escape("".join(map(chr, range(42, 0xD800, 7)))) + "]")
 
 
 def lines(text: str) -> list[str]:
@@ -62,12 +48,11 @@ def lines(text: str) -> list[str]:
     found = []
     for clause in LINE.findall(text):
         if len(clause) > LONG_CLAUSE:
-            words, start = clause.split(" "), 0
-            last = len(words)
-            for at in [at for at, word in enumerate(words, 1) if CUTS[word] and at < last]:
-                found.append(" ".join(words[start:at]) + " ")
-                start = at
-            clause = " ".join(words[start:]) if start else clause
+            start = 0
+            for cut in CUT.finditer(clause):
+                found.append(clause[start:cut.start() + 1])
+                start = cut.start() + 1
+            clause = clause[start:]
         found.append(clause)
     return found
 
