@@ -32,6 +32,7 @@ PRIOR = 4.0
 END = U(0)
 STEP = 2048  # stored logarithms are multiples of 1 / STEP, from 0 down to -32
 PENDING = 2_000_000
+SHARD_BYTES = 32 << 20  # of training text per shard
 
 
 @dataclass
@@ -136,21 +137,28 @@ def _gathered(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((key, shard))
     shard, key, count = shard[order], key[order], count[order]
     new = np.flatnonzero((np.diff(shard, prepend=-1) != 0) | (np.diff(key, prepend=key[:1] ^ U(1)) != 0))
-    return shard[new], key[new], np.add.reduceat(count, new)
+    return shard[new], key[new], np.add.reduceat(count, new, dtype=np.int64)
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The same unsigned values in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
 def _counted(model: NgramModel, level: int) -> Callable:
-    """Count the n-grams of a level in each task's texts before they are shuffled."""
+    """Count the n-grams of a level in each task's texts before they are shuffled.
+
+    A row holds all n-grams of one shard: the steps between their ascending keys, and their counts.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, pending, size = Levels(model), [], 0
 
         def emit():
             shard, key, count = _gathered(pending)
-            for at in range(0, len(shard), 500_000):
-                cut = slice(at, at + 500_000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard[cut], pa.int32()), pa.array(key[cut].view(np.int64)), pa.array(count[cut], pa.int64())],
-                    ["shard", "key", "n"])
+            found, first = np.unique(shard, return_index=True)
+            parts = [bundle({}, {"step": _narrow(np.diff(key[a:b], prepend=U(0))), "count": _narrow(count[a:b])})
+                     for a, b in zip(first, [*first[1:], len(shard)])]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(parts, pa.binary())], ["shard", "part"])
 
         for batch in blocks(batches, "text"):
             found, bounds = tokens(batch["text"])
@@ -175,11 +183,17 @@ def _counted(model: NgramModel, level: int) -> Callable:
     return run
 
 
-def _built(model: NgramModel, level: int, folder: str) -> Callable:
-    """Write each shard of a level as one file and return its name and size."""
+def _built(model: NgramModel, level: int, folder: str, last: bool) -> Callable:
+    """Write each shard of a level as one file and return its name and size.
+
+    Counts are stored where a longer n-gram needs those of its context.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(np.asarray(b["shard"], np.int64), np.asarray(b["key"]).view(U), np.asarray(b["n"]))
-                 for b in batches if len(b)]
+        parts = []
+        for batch in batches:
+            for s, part in zip(batch["shard"].to_pylist(), batch["part"]):
+                arrays = unbundle(np.frombuffer(part.as_buffer(), np.uint8))[1]
+                parts.append((np.full(len(arrays["step"]), s, np.int32), np.cumsum(arrays["step"], dtype=U), arrays["count"]))
         if not parts:
             return
         levels = Levels(model)
@@ -192,25 +206,28 @@ def _built(model: NgramModel, level: int, folder: str) -> Callable:
                 seen = levels.counts(level - 1, (keys // U(levels.width)).astype(np.int64))
                 share = np.rint(-STEP * np.log10(counts / (seen + PRIOR))).clip(0, 65535).astype(np.uint16)
             name = f"{folder}/level-{level}/shard-{s}-{uuid.uuid4().hex}"
-            write_file(name, bundle({}, elias_fano(keys) | {"share": share, "count": counts}))
+            exact = {} if last and level else {"count": _narrow(counts)}
+            write_file(name, bundle({}, elias_fano(keys) | {"share": share} | exact))
             yield pa.RecordBatch.from_pydict({"shard": [int(s)], "file": [name], "size": [len(keys)], "total": [int(counts.sum())]})
     return run
 
 
-def train(docs: DataFrame, folder: str, order: int = 2) -> NgramModel:
+def train(docs: DataFrame, folder: str, order: int = 3) -> NgramModel:
     """Count all n-grams up to ``order`` words of every text and write the model to ``folder``.
 
-    No n-gram is pruned.  Only the names and sizes of the shards reach the
+    No n-gram is pruned.  The number of shards follows the size of the texts,
+    so a task's share of a level does not grow with the corpus.  Only the names and sizes of the shards reach the
     driver.  A shard written by a task that was lost stays unused, because
     only the names that finished tasks return enter the model.  A null text
     counts as empty; an empty table gives a model that knows no word.
     """
     spark = docs.sparkSession
-    model = NgramModel(max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    model = NgramModel(max(2, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES)))
     for level in range(order):
-        counted = docs.select("text").mapInArrow(_counted(model, level), "shard int, key long, n long")
+        counted = docs.select("text").mapInArrow(_counted(model, level), "shard int, part binary")
         rows = (counted.repartitionById(model.shards, F.col("shard"))
-                .mapInArrow(_built(model, level, folder), "shard long, file string, size long, total long").collect())
+                .mapInArrow(_built(model, level, folder, level == order - 1), "shard long, file string, size long, total long").collect())
         by_shard = {r.shard: r for r in rows}
         empty = f"{folder}/level-{level}/empty"
         if len(by_shard) < model.shards:

@@ -80,7 +80,7 @@ URL_RULES = [url_filter.Rule("block", "net"), url_filter.Rule("allow", "example.
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, by rule or by the trained classifier."""
-    return url_filter.judge(table(spark, folder, "pages"), URL_RULES, url_filter.train(spark))
+    return url_filter.judge(table(spark, folder, "pages"), URL_RULES, url_filter.train(url_filter.labelled_urls(spark)))
 
 
 def token_id_files(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """URL filter: listed host and path rules first, a trained classifier for the rest.
 
 The classifier is a logistic regression on hashed character n-grams of host
-and path, fitted to a small table of labelled hosts and paths.  All of it runs in
+and path, fitted to a small table of labelled addresses.  All of it runs in
 built-in functions and Spark's own machine-learning library.
 """
 
@@ -18,7 +18,7 @@ GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 14
 MIN_BLOCK_PROBABILITY = 0.5
 
-# Invented hosts for training: what a crawl for text should leave out, and what it should keep.
+# Invented sites for training: what a crawl for text should leave out, and what it should keep.
 UNWANTED = """
 casino casino-royal online-casino mega-casino-win poker-win win-cash big-win slots-win bets sports-bets best-bets
 adult adult-cams xxx-tube porn sex-chat pills cheap-meds viagra-pills free-pills
@@ -26,16 +26,16 @@ spam spam-mail link-farm content-farm ads ads-server track click-track ad-tracke
 free-money cheap-loans crack-keygen warez free-downloads
 """.split()
 WANTED = """
-library www.museum blog.garden news m.weather university school www.history blog.cooking city science m.travel
-music www.books blog.thought nature theory www.station motion theatre m.other blog.writing health www.law forum
-m.north language www.painting archive blog.the-river math www.astronomy m.river thing blog.nation www.thunder
-open-data my-garden old-town long-read www.therapy m.thesis throne blog.thirteen ontario www.tension thread
-blog.anthem method m.ethics www.athens north-coast www.other-side winter window bread street www.read shed m.harvest
-answer swing blog.sweden edition www.edison weather-station lantern m.stand blog.tree heather threshold www.earth
-another feather brother m.together northern southern www.width blog.length strength wealth truth month m.youth
-visible table www.cable noble blog.stable whisper m.wheel white house www.house mouse ground sound blog.found
-inner dinner tender order m.border www.senate ocean idea area blog.theater creation relation www.fashion mission
+agriculture animals archaeology architecture art astronomy biology books botany bridges chemistry children cities
+climate coins cooking crafts dance design dictionary drawing economics education encyclopedia energy engineering
+family farming festivals film fishing food forest free-software furniture games gardening geography geology health
+history horses hospital housing insects journal kitchen languages law lessons letters library literature maps
+mathematics medicine mountains museum music mythology nature news ocean opera painting parks philosophy photography
+physics plants poetry politics pottery public-radio railways recipes religion rivers sailing school science sculpture
+society sports statistics stories teachers technology theatre town-hall trains translation travel university
+village walking water weather wildlife winter-sports women writing youth
 """.split()
+PREFIXES = ("", "www.")
 PATHS = ("/", "/en/12", "/de/345.html", "/fr/6/", "/es/78", "/about")
 
 
@@ -57,9 +57,15 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Add hashed character n-grams of the columns ``host`` and ``path``."""
+    """Add hashed character n-grams of the columns ``host`` and ``path``.
+
+    A host counts without its top-level domain, and its words, parted by
+    points or hyphens, stand between spaces.
+    """
+    plain = {"host": F.regexp_replace(F.regexp_replace("host", r"\.[^.]*$", ""), "[.-]", " "), "path": F.col("path")}
+
     def grams(name: str, size: int) -> Column:
-        text = F.concat(F.lit(f"{name} "), F.col(name), F.lit(" "))
+        text = F.concat(F.lit(f"{name} "), plain[name], F.lit(" "))
         return F.transform(F.sequence(F.lit(len(name) + 1), F.greatest(F.length(text) - size + 1, F.lit(len(name) + 1))),
                            lambda at: F.concat(F.lit(name[0]), F.substring(text, at, F.lit(size))))
 
@@ -68,13 +74,24 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return hashing.transform(rows.withColumn("__grams", every))
 
 
-def train(spark: SparkSession, unwanted: list[str] = UNWANTED, wanted: list[str] = WANTED,
-          paths: tuple[str, ...] = PATHS) -> LogisticRegressionModel:
-    """Fit the classifier to labelled hosts (without their domain endings), each under every path."""
-    hosts = F.array(*(F.struct(F.lit(host).alias("host"), F.lit(label).alias("label"))
-                      for label, hosts in ((1.0, unwanted), (0.0, wanted)) for host in hosts))
-    table = (spark.range(0, 1, 1, 1).select(F.explode(hosts).alias("row"))
-             .select("row.*", F.explode(F.array(*map(F.lit, paths))).alias("path")))
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """The built-in training table: each ``url`` with ``unwanted`` 1 or 0."""
+    sites = F.array(*(F.struct(F.lit(site).alias("site"), F.lit(label).alias("unwanted"))
+                      for label, sites in ((1, UNWANTED), (0, WANTED)) for site in sites))
+    each = lambda values: F.explode(F.array(*map(F.lit, values)))
+    return (spark.range(0, 1, 1, 1).select(F.explode(sites).alias("row"))
+            .select("row.*", each(PREFIXES).alias("prefix")).select("*", each(PATHS).alias("path"))
+            .select(F.concat(F.lit("http://"), "prefix", "site", F.lit(".com"), "path").alias("url"), "unwanted"))
+
+
+def train(labelled: DataFrame) -> LogisticRegressionModel:
+    """Fit the classifier to a small table of ``url`` and ``unwanted`` (1 or 0), which must hold both labels.
+
+    Rows without a label are left out.
+    """
+    host, path = host_and_path(F.col("url"))
+    table = labelled.where(F.col("unwanted").isNotNull()).select(
+        host.alias("host"), path.alias("path"), F.col("unwanted").cast("double").alias("label"))
     return LogisticRegression(featuresCol="__features", regParam=0.01, maxIter=50, rawPredictionCol="__raw",
                               probabilityCol="__probability", predictionCol="__prediction").fit(_with_features(table))
 

@@ -207,7 +207,7 @@ def test_address_rules_and_classifier(spark):
             "http://casino-bets.test/en/5": ("casino-bets.test", "/en/5", None, "block"),
             "http://www.history-museum.test/en/5#net/": ("www.history-museum.test", "/en/5", None, "allow")}
     pages = spark.createDataFrame([(n, u, "clash") for n, u in enumerate(urls)], "page_id long, url string, host string")
-    rows = url_filter.judge(pages, rules, url_filter.train(spark)).orderBy("page_id").collect()
+    rows = url_filter.judge(pages, rules, url_filter.train(url_filter.labelled_urls(spark))).orderBy("page_id").collect()
     for row, (host, path, rule, verdict) in zip(rows, urls.values(), strict=True):
         assert (row.host, row.path, row.rule) == (host, path, rule)
         assert verdict in (None, row.verdict)
