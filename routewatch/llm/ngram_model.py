@@ -35,6 +35,17 @@ PENDING = 2_000_000
 SHARD_BYTES = 32 << 20  # of training text per shard
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The same unsigned values in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def _order(shard: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Positions by shard, then key; shards are few, so numpy sorts them by radix."""
+    by_key = np.argsort(key)
+    return by_key[np.argsort(_narrow(shard)[by_key], kind="stable")]
+
+
 @dataclass
 class NgramModel:
     """Files of every level with the keys they hold, and the number of training tokens."""
@@ -74,7 +85,7 @@ class Levels:
         """Rank in the level (-1: absent) and stored value of each n-gram."""
         rank, value = np.full(len(last), -1, np.int64), np.zeros(len(last))
         shard, key = self.address(level, context, last)
-        order = np.lexsort((key, shard))
+        order = _order(shard, key)
         cuts = np.searchsorted(shard[order], np.arange(self.model.shards + 1))
         for s in np.flatnonzero(np.diff(cuts)):
             rows = order[cuts[s]:cuts[s + 1]]
@@ -93,7 +104,7 @@ class Levels:
         """Exact training counts of the n-grams with the given ranks."""
         out = np.zeros(len(rank), np.int64)
         shard = np.searchsorted(self.first[level], rank, "right") - 1
-        order = np.argsort(shard, kind="stable")
+        order = np.argsort(_narrow(shard), kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(self.model.shards + 1))
         for s in np.flatnonzero(np.diff(cuts)):
             rows = order[cuts[s]:cuts[s + 1]]
@@ -134,17 +145,12 @@ def ranks(levels: Levels, found: np.ndarray, bounds: np.ndarray, depth: int) ->
 def _gathered(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sum the counts of equal (shard, key) pairs."""
     shard, key, count = (np.concatenate(x) for x in zip(*parts))
-    order = np.lexsort((key, shard))
+    order = _order(shard, key)
     shard, key, count = shard[order], key[order], count[order]
     new = np.flatnonzero((np.diff(shard, prepend=-1) != 0) | (np.diff(key, prepend=key[:1] ^ U(1)) != 0))
     return shard[new], key[new], np.add.reduceat(count, new, dtype=np.int64)
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    """The same unsigned values in the smallest type that holds them."""
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
-
-
 def _counted(model: NgramModel, level: int) -> Callable:
     """Count the n-grams of a level in each task's texts before they are shuffled.
 
@@ -163,10 +169,10 @@ def _counted(model: NgramModel, level: int) -> Callable:
         for batch in blocks(batches, "text"):
             found, bounds = tokens(batch["text"])
             if level:
-                *_, (above_context, above, _) = ranks(levels, found, bounds, level)
+                steps = [rank for _, rank, _ in ranks(levels, found, bounds, level)]
+                ids, above = steps[0], steps[-1]
                 first = np.zeros(len(found), bool)
                 first[bounds[:-1]] = True
-                ids = above if level == 1 else next(ranks(levels, found, bounds, 1))[1]
                 context = np.where(first, -1, np.concatenate([[-1], above[:-1]]))
                 use = (context >= 0) & (ids >= 0)
                 address = levels.address(level, context[use], ids[use])
