@@ -211,3 +211,13 @@ def test_address_rules_and_classifier(spark):
     for row, (host, path, rule, verdict) in zip(rows, urls.values(), strict=True):
         assert (row.host, row.path, row.rule) == (host, path, rule)
         assert verdict in (None, row.verdict)
+
+
+def test_classifier_learns_from_a_given_table(spark):
+    """Sites are known again under other subdomains and endings (addresses made up for this test)."""
+    sites = [("kestrel", 1), ("falcon-nest", 1), ("buzzard", 1), ("teapot", 0), ("sugar-bowl", 0), ("saucer", 0)]
+    labelled = spark.createDataFrame([*((f"http://{s}.com/a/{n}", bad) for s, bad in sites for n in range(3)),
+                                      ("http://unlabelled.com/", None), (None, 0)], "url string, unwanted int")
+    pages = spark.createDataFrame([(n, f"https://www.{s}.test.org/b") for n, (s, _) in enumerate(sites)], "page_id long, url string")
+    rows = url_filter.judge(pages, [], url_filter.train(labelled)).orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == ["block" if bad else "allow" for _, bad in sites]
