@@ -29,6 +29,8 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 BUCKET_BITS = 16
 FAMILIES = 4
 TRAINING_ROWS = 1500
+# N-gram arrays take about sixty times the bytes of the texts they are made of.
+NGRAM_BLOCK_BYTES = 1 << 20
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -84,7 +86,7 @@ def scores(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> np.nda
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct n-gram buckets of each labelled text with their shares."""
-    for batch in blocks(batches, "text", 1 << 20):
+    for batch in blocks(batches, "text", NGRAM_BLOCK_BYTES):
         data, offsets = text_bytes(batch["text"])
         size = FAMILIES << BUCKET_BITS
         found = []
@@ -187,7 +189,7 @@ def repeated_lines(text: str) -> int:
 
 def _measured(model: QualityModel | None, carry: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", NGRAM_BLOCK_BYTES):
             data, offsets = text_bytes(batch["text"])
             starts, _ = words(data, offsets)
             texts = [t or "" for t in batch["text"].to_pylist()]

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -249,3 +250,13 @@ def test_parts_encode_as_in_their_text():
     found = np.split(ids, np.cumsum(bytetext.sums(length, np.searchsorted(starts, offsets)))[:-1])
     wanted = model.encode_batch(texts, add_special_tokens=False)
     assert [f.tolist() for f in found] == [w.ids for w in wanted]
+
+
+def test_quality_measures_hold_little_beside_a_large_batch():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(800)), "text": ["long" * 50 + " " + "word" * 2500] * 800})
+    model = quality.QualityModel(np.ones(quality.FAMILIES << quality.BUCKET_BITS), 0.0)
+    tracemalloc.start()
+    rows = sum(len(found) for found in quality._measured(model, ["doc_id"])([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 800 and peak < 20 * batch.nbytes
