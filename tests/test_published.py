@@ -103,3 +103,11 @@ def test_dashboard_view_over_published_tables(spark, scratch):
     assert {r.segment_label for r in view["top_destinations"].collect()} <= {"National"}
     assert view["kpis"].first().alerts == view["alert_table"].count()
     assert rows_of(view["segment_options"].collect()) == rows_of(reports.segment_options(monthly).collect())
+
+
+def test_large_csv_tables_are_split_into_files_that_separate_tasks_read(spark, scratch):
+    published.write_table(spark.range(600_000).coalesce(1), f"{scratch}/numbers", "csv")
+    stored = spark.read.schema("id long").options(**published.CSV_READ_OPTIONS).csv(f"{scratch}/numbers")
+    files = stored.groupBy(F.col("_metadata.file_path")).agg(F.count("id").alias("rows"), F.sum("id").alias("total")).collect()
+    assert sum(f.rows for f in files) == 600_000 and sum(f.total for f in files) == 600_000 * 599_999 // 2
+    assert max(f.rows for f in files) <= 250_000
