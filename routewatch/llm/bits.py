@@ -7,6 +7,9 @@ import json
 import numpy as np
 
 U = np.uint64
+BYTES, TOPS = U(0x0101010101010101), U(0x8080808080808080)
+# Position of the k-th one (from 0) in a byte, at index byte * 8 + k.
+ONES = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[:8] for byte in range(256)], np.int64).ravel()
 
 
 def pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -30,8 +33,7 @@ def unpack(packed: np.ndarray, width: int, at: np.ndarray) -> np.ndarray:
         return np.zeros(len(at), U)
     bit = at.astype(np.int64) * width
     word, offset = bit >> 6, (bit & 63).astype(U)
-    high = np.where(offset + U(width) > U(64), packed[np.minimum(word + 1, len(packed) - 1)] << (U(63) - offset) << U(1), U(0))
-    value = packed[word] >> offset | high
+    value = packed[word] >> offset | packed[word + 1] << (U(63) - offset) << U(1)
     return value if width == 64 else value & U((1 << width) - 1)
 
 
@@ -84,15 +86,22 @@ def elias_fano(keys: np.ndarray) -> dict[str, np.ndarray]:
 def _zero(code: dict[str, np.ndarray], index: np.ndarray) -> np.ndarray:
     """Positions of the given zeros (counted from 0) in the bit vector."""
     word = np.searchsorted(code["zeros"], index.astype(np.uint32), "right") - 1
-    rest = (index - code["zeros"][word]).astype(np.int64)
-    bits, place = ~code["upper"][word], np.zeros(len(index), np.int64)
-    for half in (32, 16, 8, 4, 2, 1):
-        below = np.bitwise_count(bits & U((1 << half) - 1)).astype(np.int64)
-        up = rest >= below
-        rest -= np.where(up, below, 0)
-        place += np.where(up, half, 0)
-        bits = np.where(up, bits >> U(half), bits)
-    return word * 64 + place
+    rest = (index - code["zeros"][word]).astype(U)
+    bits = ~code["upper"][word]
+    # Each byte of ``upto`` counts the ones up to that byte; bytes whose count is at most ``rest`` lie before the place.
+    upto = np.bitwise_count(bits.view(np.uint8)).view(U) * BYTES
+    shift = np.bitwise_count(((rest * BYTES | TOPS) - upto) & TOPS).astype(U) << U(3)
+    rest -= (upto << U(8)) >> shift & U(255)
+    return word * 64 + shift.astype(np.int64) + ONES[(bits >> shift & U(255)) << U(3) | rest]
+
+
+def _next_zero(code: dict[str, np.ndarray], place: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """Positions of the given zeros, each the first one at or behind its ``place``."""
+    bits = ~code["upper"][place >> 6] >> (place & 63).astype(U)
+    out = place + np.bitwise_count(~bits & (bits - U(1)))
+    far = np.flatnonzero(bits == 0)
+    out[far] = _zero(code, index[far])
+    return out
 
 
 def successor(code: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,17 +110,21 @@ def successor(code: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray
     high = keys >> U(width)
     inside = high <= U(max(highest, 0)) if n else np.zeros(len(keys), bool)
     high = np.where(inside, high, U(0)).astype(np.int64)
-    start = np.where(high > 0, _zero(code, np.maximum(high - 1, 0)) - (high - 1), 0) if n else high
-    stop = _zero(code, high) - high if n else high
-    end, low = stop.copy(), keys & U((1 << width) - 1)
-    while True:
-        open_ = np.flatnonzero(start < stop)
-        if not len(open_):
-            break
-        middle = (start[open_] + stop[open_]) >> 1
-        less = unpack(code["low"], width, middle) < low[open_]
-        start[open_] = np.where(less, middle + 1, start[open_])
-        stop[open_] = np.where(less, stop[open_], middle)
+    if n:
+        first = np.where(high > 0, _zero(code, np.maximum(high - 1, 0)) + 1, 0)
+        start, end = first - high, _next_zero(code, first, high) - high
+    else:
+        start = end = high
+    low = keys & U((1 << width) - 1)
+    open_ = np.flatnonzero(start < end)
+    left, right, sought = start[open_], end[open_], low[open_]
+    while len(open_):
+        middle = (left + right) >> 1
+        less = unpack(code["low"], width, middle) < sought
+        left, right = np.where(less, middle + 1, left), np.where(less, right, middle)
+        start[open_] = left
+        more = np.flatnonzero(left < right)
+        open_, left, right, sought = open_[more], left[more], right[more], sought[more]
     equal = inside & (start < end)
     at = np.flatnonzero(equal)
     equal[at] = unpack(code["low"], width, start[at]) == low[at]

@@ -56,10 +56,16 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    """The same unsigned values in the smallest type that holds them; numpy sorts small types by radix."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range (FNV-1a with a final mix), longest ranges first inside."""
     lengths = ends - starts
-    order = np.argsort(-lengths, kind="stable")
+    shorter = lengths.max(initial=0) - lengths
+    order = np.argsort(narrow(shorter), kind="stable")
     position, falling = starts[order], -lengths[order]
     out = np.full(len(starts), 0xCBF29CE484222325, np.uint64)
     live = int(np.searchsorted(falling, 0, "left"))

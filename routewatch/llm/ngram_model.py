@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from routewatch.llm.bits import U, bundle, elias_fano, successor, unbundle
-from routewatch.llm.bytetext import LOWER, blocks, hashes, sums, text_bytes, words
+from routewatch.llm.bytetext import LOWER, blocks, hashes, narrow, sums, text_bytes, words
 from routewatch.llm.storage import mapped, write_file
 
 PRIOR = 4.0
@@ -35,15 +35,24 @@ PENDING = 2_000_000
 SHARD_BYTES = 32 << 20  # of training text per shard
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    """The same unsigned values in the smallest type that holds them."""
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
+SHARES = 10.0 ** (np.arange(1 << 16) / -STEP)
 
 
-def _order(shard: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Positions by shard, then key; shards are few, so numpy sorts them by radix."""
-    by_key = np.argsort(key)
-    return by_key[np.argsort(_narrow(shard)[by_key], kind="stable")]
+def _sorted(shard: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Positions by shard, then key, both in that order, and where each distinct pair begins."""
+    span = int(key.max(initial=0)) + 1
+    if (int(shard.max(initial=0)) + 1) * span < 1 << 64:  # a pair fits one number, so one sort is enough
+        pair = shard.astype(U) * U(span) + key
+        order = np.argsort(pair)
+        pair = pair[order]
+        shard = pair // U(span)
+        key = pair - shard * U(span)
+        shard = shard.astype(np.int64)
+    else:
+        order = np.argsort(key)
+        order = order[np.argsort(narrow(shard)[order], kind="stable")]
+        shard, key = shard[order], key[order]
+    return order, shard, key, np.flatnonzero((np.diff(shard, prepend=-1) != 0) | (np.diff(key, prepend=key[:1]) != 0))
 
 
 @dataclass
@@ -70,7 +79,7 @@ class Levels:
 
     def part(self, level: int, shard: int) -> dict[str, np.ndarray]:
         if (level, shard) not in self.open:
-            self.open[level, shard] = unbundle(mapped(self.model.files[level][shard]))[1]
+            self.open[level, shard] = unbundle(np.asarray(mapped(self.model.files[level][shard])))[1]
         return self.open[level, shard]
 
     def address(self, level: int, context: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,30 +90,28 @@ class Levels:
         return ((context + last) % self.model.shards,
                 context.astype(U) * U(self.width) + last.astype(U) // shards)
 
-    def find(self, level: int, context: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank in the level (-1: absent) and stored value of each n-gram."""
-        rank, value = np.full(len(last), -1, np.int64), np.zeros(len(last))
-        shard, key = self.address(level, context, last)
-        order = _order(shard, key)
-        cuts = np.searchsorted(shard[order], np.arange(self.model.shards + 1))
+    def find(self, level: int, context: np.ndarray, last: np.ndarray, stored: tuple[str, ...] = ()) -> list[np.ndarray]:
+        """Rank in the level (-1: absent) of each n-gram, and the named values stored with it (0 if absent)."""
+        order, shard, key, new = _sorted(*self.address(level, context, last))
+        key, cuts = key[new], np.searchsorted(shard[new], np.arange(self.model.shards + 1))
+        found = [np.full(len(new), -1, np.int64), *(np.zeros(len(new), np.int64) for _ in stored)]
         for s in np.flatnonzero(np.diff(cuts)):
-            rows = order[cuts[s]:cuts[s + 1]]
             part = self.part(level, int(s))
-            sorted_keys = key[rows]
-            new = np.flatnonzero(np.diff(sorted_keys, prepend=sorted_keys[0] ^ U(1)))
-            at, equal = successor(part, sorted_keys[new])
-            times = np.diff(np.append(new, len(rows)))
-            at, equal = np.repeat(at, times), np.repeat(equal, times)
-            rank[rows[equal]] = self.first[level][s] + at[equal]
-            stored = part["share"][at[equal]]
-            value[rows[equal]] = 10.0 ** (stored / -STEP)
-        return rank, value
+            at, equal = successor(part, key[cuts[s]:cuts[s + 1]])
+            equal = np.flatnonzero(equal)
+            at, rows = at[equal], equal + cuts[s]
+            found[0][rows] = self.first[level][s] + at
+            for values, name in zip(found[1:], stored):
+                values[rows] = part[name][at]
+        back = np.empty(len(order), np.int64)
+        back[order] = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(order))))
+        return [values[back] for values in found]
 
     def counts(self, level: int, rank: np.ndarray) -> np.ndarray:
         """Exact training counts of the n-grams with the given ranks."""
         out = np.zeros(len(rank), np.int64)
         shard = np.searchsorted(self.first[level], rank, "right") - 1
-        order = np.argsort(_narrow(shard), kind="stable")
+        order = np.argsort(narrow(shard), kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(self.model.shards + 1))
         for s in np.flatnonzero(np.diff(cuts)):
             rows = order[cuts[s]:cuts[s + 1]]
@@ -125,30 +132,38 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def ranks(levels: Levels, found: np.ndarray, bounds: np.ndarray, depth: int) -> Iterator[tuple]:
-    """Per level: contexts, ranks and values of the n-grams that end at each token (-1: none)."""
+def ranks(levels: Levels, found: np.ndarray, bounds: np.ndarray, depth: int, scores: bool = False) -> Iterator[tuple]:
+    """Per level: contexts and ranks of the n-grams that end at each token (-1: none).
+
+    With ``scores`` also their counts, except on the model's last level, and
+    their stored shares, except for single words.
+    """
+    def stored(level: int) -> tuple[str, ...]:
+        last = level and level == len(levels.model.files) - 1
+        return (("count",) * (not last) + ("share",) * (level > 0)) if scores else ()
+
     first = np.zeros(len(found), bool)
     first[bounds[:-1]] = True
     distinct, inverse = np.unique(found, return_inverse=True)
-    ids = levels.find(0, distinct, distinct)[0][inverse]
-    yield None, ids, None
+    ids, *values = (x[inverse] for x in levels.find(0, distinct, distinct, stored(0)))
+    yield None, ids, dict(zip(stored(0), values))
     above = ids
     for level in range(1, depth):
         context = np.where(first, -1, np.concatenate([[-1], above[:-1]]))
         known = np.flatnonzero((context >= 0) & (ids >= 0))
-        rank, value = np.full(len(found), -1, np.int64), np.zeros(len(found))
-        rank[known], value[known] = levels.find(level, context[known], ids[known])
-        yield context, rank, value
+        rank, *values = (np.zeros(len(found), np.int64) for _ in ("rank", *stored(level)))
+        rank -= 1
+        for out, got in zip((rank, *values), levels.find(level, context[known], ids[known], stored(level))):
+            out[known] = got
+        yield context, rank, dict(zip(stored(level), values))
         above = rank
 
 
 def _gathered(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sum the counts of equal (shard, key) pairs."""
     shard, key, count = (np.concatenate(x) for x in zip(*parts))
-    order = _order(shard, key)
-    shard, key, count = shard[order], key[order], count[order]
-    new = np.flatnonzero((np.diff(shard, prepend=-1) != 0) | (np.diff(key, prepend=key[:1] ^ U(1)) != 0))
-    return shard[new], key[new], np.add.reduceat(count, new, dtype=np.int64)
+    order, shard, key, new = _sorted(shard, key)
+    return shard[new], key[new], np.add.reduceat(count[order], new, dtype=np.int64)
 
 
 def _counted(model: NgramModel, level: int) -> Callable:
@@ -162,7 +177,7 @@ def _counted(model: NgramModel, level: int) -> Callable:
         def emit():
             shard, key, count = _gathered(pending)
             found, first = np.unique(shard, return_index=True)
-            parts = [bundle({}, {"step": _narrow(np.diff(key[a:b], prepend=U(0))), "count": _narrow(count[a:b])})
+            parts = [bundle({}, {"step": narrow(np.diff(key[a:b], prepend=U(0))), "count": narrow(count[a:b])})
                      for a, b in zip(first, [*first[1:], len(shard)])]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(parts, pa.binary())], ["shard", "part"])
 
@@ -212,7 +227,7 @@ def _built(model: NgramModel, level: int, folder: str, last: bool) -> Callable:
                 seen = levels.counts(level - 1, (keys // U(levels.width)).astype(np.int64))
                 share = np.rint(-STEP * np.log10(counts / (seen + PRIOR))).clip(0, 65535).astype(np.uint16)
             name = f"{folder}/level-{level}/shard-{s}-{uuid.uuid4().hex}"
-            exact = {} if last and level else {"count": _narrow(counts)}
+            exact = {} if last and level else {"count": narrow(counts)}
             write_file(name, bundle({}, elias_fano(keys) | {"share": share} | exact))
             yield pa.RecordBatch.from_pydict({"shard": [int(s)], "file": [name], "size": [len(keys)], "total": [int(counts.sum())]})
     return run
@@ -250,16 +265,15 @@ def _scored(model: NgramModel, carry: list[str]) -> Callable:
         levels = Levels(model)
         for batch in blocks(batches, "text"):
             found, bounds = tokens(batch["text"])
-            steps = ranks(levels, found, bounds, len(model.files))
-            _, ids, _ = next(steps)
-            count = np.zeros(len(found), np.int64)
-            count[ids >= 0] = levels.counts(0, ids[ids >= 0])
+            steps = ranks(levels, found, bounds, len(model.files), scores=True)
+            count = above = next(steps)[2]["count"]
             chance = (count + 1) / (model.tokens + model.vocabulary + 1)
             base = np.log10(chance)
-            for level, (context, _, share) in enumerate(steps, 1):
+            for context, rank, values in steps:
                 inside = np.flatnonzero(context >= 0)
-                seen = levels.counts(level - 1, context[inside])
-                chance[inside] = share[inside] + PRIOR / (seen + PRIOR) * chance[inside]
+                share = np.where(rank[inside] >= 0, SHARES[values["share"][inside]], 0)
+                chance[inside] = share + PRIOR / (above[inside - 1] + PRIOR) * chance[inside]
+                above = values.get("count")
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in carry), pa.array(np.diff(bounds)), pa.array(sums(count > 0, bounds)),
                  pa.array(np.add.reduceat(base, bounds[:-1])), pa.array(np.add.reduceat(np.log10(chance), bounds[:-1]))],

@@ -61,6 +61,13 @@ def test_successor_search(count, top):
     assert (equal == np.isin(asked, keys)).all()
 
 
+def test_successor_search_in_crowded_ranges():
+    keys = np.concatenate([np.arange(5, 900), np.arange(2 ** 40, 2 ** 40 + 300), [2 ** 50]]).astype(np.uint64)
+    asked = np.concatenate([keys, keys + np.uint64(1), [0, 2 ** 30, 2 ** 45]]).astype(np.uint64)
+    at, equal = bits.successor(bits.elias_fano(keys), asked)
+    assert (at == np.searchsorted(keys, asked)).all() and (equal == np.isin(asked, keys)).all()
+
+
 def test_quality_features_do_not_depend_on_the_batch():
     weights = np.random.default_rng(1).normal(size=quality.FAMILIES << quality.BUCKET_BITS)
     score = lambda texts: quality.scores(*bytetext.text_bytes(pa.array(texts)), weights)
@@ -131,6 +138,16 @@ def test_model_scores_match_brute_force(spark, scratch, odd_docs, order):
         assert row.score == pytest.approx(want, rel=2e-3)
 
 
+def test_scoring_searches_each_level_once(spark, odd_docs, scratch, monkeypatch):
+    model, searches = ngram_model.train(odd_docs, scratch), []
+    search = ngram_model.Levels.find
+    monkeypatch.setattr(ngram_model.Levels, "find", lambda self, level, *rest: searches.append(level) or search(self, level, *rest))
+    monkeypatch.setattr(ngram_model.Levels, "counts", lambda self, level, rank: searches.append(level))
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["a b c a b", None]})
+    list(ngram_model._scored(model, ["doc_id"])(iter([texts])))
+    assert searches == [0, 1, 2]
+
+
 def test_model_of_an_empty_table(spark, scratch, no_docs, odd_docs):
     model = ngram_model.train(no_docs, scratch)
     assert {r.n_known for r in ngram_model.score(odd_docs, model).collect()} == {0}
